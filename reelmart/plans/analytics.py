@@ -130,24 +130,40 @@ def category_from_title(catalog: DataFrame, dump: DataFrame) -> DataFrame:
     return labels.transform(model.transform(score)).select("asin", "predicted")
 
 
-def rating_factor_model(ratings: DataFrame, rank: int = 10, holdout_share: float = 0.1, seed: int = 7) -> DataFrame:
-    """Latent user and movie factors (alternating least squares) learned from
-    current ratings on the 0.5-5 scale, evaluated on held-out user-movie pairs.
+BIAS_REG = 10.0
+
 
-    The split is a hash of the pair, so it is reproducible and a pair is never
-    on both sides. Returns the held-out pairs with the true and the predicted
-    rating (users or movies unseen in training are dropped)."""
+def rating_factor_model(ratings: DataFrame, rank: int = 10, holdout_share: float = 0.1, seed: int = 7) -> DataFrame:
+    """Latent user and movie factors learned from current ratings on the
+    0.5-5 scale, evaluated on held-out user-movie pairs.
+
+    The prediction is the baseline (global mean plus regularised movie and
+    user offsets, each one aggregation) plus a dot product of factors fitted by
+    alternating least squares to what the baseline leaves over. The split is
+    a hash of the pair, so it is reproducible and a pair is never on both
+    sides. Returns the held-out pairs with the true and predicted rating; a
+    user or movie unseen in training gets offset 0 and no factor term."""
     from pyspark.ml.recommendation import ALS
     current = latest_ratings(ratings).where(F.col("rating").between(0.5, 5.0))
     bucket = F.pmod(F.xxhash64(F.lit(seed), "userId", "movieId"), F.lit(1000))
-    split = current.withColumn("_test", bucket < int(holdout_share * 1000))
-    train = split.where(~F.col("_test"))
-    test = split.where(F.col("_test"))
-    als = ALS(rank=rank, maxIter=10, regParam=0.1, userCol="userId", itemCol="movieId", ratingCol="rating",
-              coldStartStrategy="drop", seed=seed, nonnegative=True)
-    model = als.fit(train)
-    return model.transform(test).select("userId", "movieId", "rating",
-                                        F.col("prediction").cast("double").alias("predicted"))
+    split = current.withColumn("_test", bucket < int(holdout_share * 1000)).checkpoint()
+    train = split.where(~F.col("_test")).select("userId", "movieId", "rating")
+    test = split.where(F.col("_test")).select("userId", "movieId", "rating")
+    mu = train.select(F.avg("rating")).scalar()
+    movie_bias = (train.groupBy("movieId")
+                  .agg((F.sum(F.col("rating") - mu) / (F.count(F.lit(1)) + BIAS_REG)).alias("_bm")))
+    with_m = train.join(movie_bias, "movieId")
+    user_bias = (with_m.groupBy("userId")
+                 .agg((F.sum(F.col("rating") - mu - F.col("_bm")) / (F.count(F.lit(1)) + BIAS_REG)).alias("_bu")))
+    residual = (with_m.join(user_bias, "userId")
+                .select("userId", "movieId", (F.col("rating") - mu - F.col("_bm") - F.col("_bu")).alias("_res")))
+    als = ALS(rank=rank, maxIter=10, regParam=0.5, userCol="userId", itemCol="movieId", ratingCol="_res",
+              coldStartStrategy="nan", seed=seed)
+    model = als.fit(residual)
+    scored = model.transform(test.join(movie_bias, "movieId", "left").join(user_bias, "userId", "left"))
+    factor = F.when(F.isnan("prediction"), F.lit(0.0)).otherwise(F.col("prediction"))
+    predicted = mu + F.coalesce(F.col("_bm"), F.lit(0.0)) + F.coalesce(F.col("_bu"), F.lit(0.0)) + factor
+    return scored.select("userId", "movieId", "rating", predicted.cast("double").alias("predicted"))
 
 
 def user_taste_clusters(ratings: DataFrame, lines: DataFrame, k: int = 8, seed: int = 11) -> DataFrame:

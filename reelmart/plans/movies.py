@@ -230,7 +230,7 @@ FROM ({_CSV_FIELDS_SQL})
 # One movie per id from its last line, with its distinct non-empty genres.
 LATEST_MOVIES_SQL = f"""
 SELECT movieId, arg_max(title, line_id) AS title, arg_max(genres, line_id) AS genres,
-       list_distinct(list_filter(string_split(coalesce(arg_max(genres, line_id), ''), '|'), x -> x <> '')) AS genre_set
+       list_distinct(list_filter(string_split(coalesce(arg_max(genres, line_id), ''), '|'), lambda x: x <> '')) AS genre_set
 FROM ({LOAD_MOVIES_CSV_MODE_SQL}) WHERE movieId IS NOT NULL GROUP BY movieId
 """
 
