@@ -130,7 +130,7 @@ def category_from_title(catalog: DataFrame, dump: DataFrame) -> DataFrame:
     return labels.transform(model.transform(score)).select("asin", "predicted")
 
 
-BIAS_REG = 10.0
+BIAS_REG = 25.0
 
 
 def rating_factor_model(ratings: DataFrame, rank: int = 10, holdout_share: float = 0.1, seed: int = 7) -> DataFrame:

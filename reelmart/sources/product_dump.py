@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelmart.functions.barrier import parse_once
+from reelmart.sources.tables import spread_for_parsing
+
 # Tokens of a Python literal: quoted strings (with an optional prefix), numbers,
 # the three keywords, punctuation, and any other single character (invalid).
 # String bodies use possessive loops, so long strings need no regex recursion.
@@ -100,19 +103,10 @@ _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "
 
 def parse_dump_lines(dump: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``rec``, the record as a variant, NULL for unparsable lines."""
-    spark = dump.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if dump.rdd.getNumPartitions() < cores:
-        # Parsing costs far more than moving a line: spread inputs that
-        # arrive in few splits (one gzip file, one row group) over all cores.
-        dump = dump.repartition(cores)
+    dump = spread_for_parsing(dump)
     with_js = dump.withColumn("_js", python_literal_to_json(F.col(line_col)))
     rec = F.when(F.col("_js").startswith("{"), F.try_parse_json(F.col("_js")))
-    # The parse is emitted through a one-row generator: filters on the record
-    # stay above it instead of being pushed down and inlined into the
-    # condition, which would repeat the whole parse once per reference.
-    cols = [F.col(c) for c in dump.columns]
-    return with_js.select(F.inline(F.array(F.struct(*cols, rec.alias("rec")))))
+    return parse_once(with_js, rec=rec).drop("_js")
 
 
 def typed_fields(rec: Column) -> dict[str, Column]:

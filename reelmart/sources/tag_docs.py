@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import _EXP_FORM, json_number_text
+from reelmart.functions.barrier import parse_once
+from reelmart.sources.tables import spread_for_parsing
 
 DOC_SCHEMA = "userId string, movieId string, tag string, timestamp string"
 
@@ -38,11 +40,13 @@ def parse_tag_docs(docs: DataFrame, doc_col: str = "doc", user_below: float | No
     ``user_below`` keeps only documents whose userId is a JSON number below it,
     applied while reading the source, before anything else touches the rows."""
     doc = F.col(doc_col)
+    docs = spread_for_parsing(docs)
     if user_below is not None:
         docs = docs.where(numeric_member(doc, "userId") < F.lit(user_below))
-    parsed = F.from_json(doc, DOC_SCHEMA)
+    with_parsed = parse_once(docs, _p=F.from_json(doc, DOC_SCHEMA))
+    parsed = F.col("_p")
     others = [c for c in docs.columns if c != doc_col]
-    return docs.select(
+    return with_parsed.select(
         *others,
         _member_text(doc, parsed, "userId").alias("user_id"),
         _member_text(doc, parsed, "movieId").alias("movie_id"),
