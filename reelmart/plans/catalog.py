@@ -272,3 +272,16 @@ BUILD_CATEGORY_PRICE_INDEX_SQL = """
 SELECT category, price, asin, title, imUrl FROM catalog_items
 WHERE category IS NOT NULL AND price IS NOT NULL
 """
+
+
+def dump_reject_reason_counts(dump: DataFrame) -> DataFrame:
+    """Dump lines per reject reason (NULL reason = complete) and their share of
+    all lines: a quality monitor for successive dumps."""
+    reasons = pd_src.classify_dump(dump).select("reason")
+    total = dump.select(F.count(F.lit(1))).scalar()
+    return (reasons.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+            .select("reason", "lines", (F.col("lines") / total).alias("share")))
+
+
+def dump_reject_reason_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dump_reject_reason_counts(read_table(spark, data_dir, PRODUCT_DUMP))

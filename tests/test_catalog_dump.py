@@ -127,3 +127,14 @@ def test_refresh_replaces_whole_rows(spark, sf_dir):
             assert r.source == "dump" and r.title == converted[a]["title"] and r.price == converted[a]["price"]
         else:
             assert r.source == "catalog" and r.title == base[a].title and r.price == base[a].price
+
+
+def test_reject_reason_counts(spark, sf_dir):
+    df, rows = _dump_rows(spark, sf_dir)
+    counts = {}
+    for _, line in rows:
+        r = brute.classify_line(line)[0]
+        counts[r] = counts.get(r, 0) + 1
+    got = {r.reason: (r.lines, r.share) for r in catalog.dump_reject_reason_counts(df).collect()}
+    assert {k: v[0] for k, v in got.items()} == counts
+    assert abs(sum(v[1] for v in got.values()) - 1) < 1e-9

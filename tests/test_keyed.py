@@ -192,3 +192,13 @@ def test_batch_sizes_in_one_shard(spark, n, batches):
     items = df.select("asin", F.struct(F.struct(F.col("asin").alias("S")).alias("asin")).alias("_item"))
     out = ti.put_batches(items, "_item", "t", "asin", 25, shards=1).collect()
     assert len(out) == batches and sum(b.n_items for b in out) == n
+
+
+def test_put_reject_reason_counts(spark, sf_dir):
+    df, rows = _puts(spark, sf_dir)
+    counts = {}
+    for _, t, item in rows:
+        k = (t, brute.put_reason(t, item))
+        counts[k] = counts.get(k, 0) + 1
+    got = {(r.table_name, r.reason): r.requests for r in keyed_tables.put_reject_reason_counts(df).collect()}
+    assert got == counts
