@@ -10,7 +10,7 @@ from reelmart.functions.text import last_field, split_drop_trailing
 from reelmart.operators.aggregates import count_by_key, with_position
 from reelmart.sources import movie_lines as ml
 from reelmart.sources.tables import MOVIE_LINES, USER_RATINGS, read_table
-from reelmart.sources.text_io import write_key_value_text
+from reelmart.sources.text_io import read_lines, write_key_value_text
 
 MOVIES_SCHEMA = "movieId INT, title STRING, genres STRING"
 RATINGS_SCHEMA = "userId INT, movieId INT, rating DOUBLE, timestamp BIGINT"
@@ -43,14 +43,14 @@ def genre_counts_sorted(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def run_genre_counts(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Count genres of text movie lines and write ``genre<TAB>count`` lines to
     a new folder (fails if it exists)."""
-    lines = spark.read.text(input_path).select(F.col("value").alias("line"))
+    lines = read_lines(spark, input_path).select(F.col("value").alias("line"))
     write_key_value_text(genre_counts(lines), "genre", "count", output_path)
 
 
 def run_genre_counts_sorted(spark: SparkSession, input_path: str, output_path: str) -> None:
     """As ``run_genre_counts``, with lines in ascending count order: the sorted
     frame is range-partitioned, so part files in name order are in order."""
-    lines = spark.read.text(input_path).select(F.col("value").alias("line"))
+    lines = read_lines(spark, input_path).select(F.col("value").alias("line"))
     ranked = genre_counts_sorted(lines)
     write_key_value_text(ranked.orderBy("pos"), "genre", "count", output_path)
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 
 def read_lines(spark: SparkSession, path) -> DataFrame:
-    """One row per text line, in a ``value`` column; gzip files are read too."""
-    return spark.read.text(path)
+    """One row per text line, in a ``value`` column; gzip files are read too.
+    Lines end at a newline only, so a carriage return stays in the line."""
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 def write_key_value_text(df: DataFrame, key: str, value: str, path: str, ordered: bool = False) -> None:
@@ -24,6 +25,6 @@ def write_key_value_text(df: DataFrame, key: str, value: str, path: str, ordered
 def read_key_value_text(spark: SparkSession, path, value_type: str = "bigint") -> DataFrame:
     """Split each line at its first tab into ``key`` and a typed ``value``."""
     parts = F.split(F.col("value"), "\t", 2)
-    return spark.read.text(path).select(
+    return spark.read.option("lineSep", "\n").text(path).select(
         F.get(parts, 0).alias("key"),
         F.get(parts, 1).try_cast(value_type).alias("value"))
