@@ -12,23 +12,31 @@ from pyspark.sql import functions as F
 from reelmart.session import checkpoint_dir
 
 
-def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 200) -> DataFrame:
+def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, rel_error: float = 2e-4,
+             max_iter: int = 500) -> DataFrame:
     """Damped random-surfer rank with dangling mass spread over all nodes.
 
     ``edges``: (src, dst), distinct, no self loops. ``nodes``: (node), every
     endpoint included. Iterates rank(v) = (1-d)/N + d * (sum of rank(u)/out(u)
-    over edges u->v + dangling mass / N) until the total change is below
-    ``tol``. Returns (node, rank); ranks sum to 1."""
-    checkpoint_dir(edges.sparkSession)
+    over edges u->v + dangling mass / N). The iteration contracts by d in L1,
+    so the distance to the fixed point is at most d/(1-d) times the last
+    step's change; it stops once that bound is below ``rel_error`` times the
+    smallest possible rank (1-d)/N, which bounds every node's relative error.
+    Each step is checkpointed to the shared folder, then one aggregate over
+    the checkpointed ranks gives both the change and the next dangling mass.
+    Returns (node, rank); ranks sum to 1."""
+    spark = edges.sparkSession
+    checkpoint_dir(spark)
     n = nodes.count()
+    min_rank = (1.0 - damping) / n
+    stop_at = rel_error * min_rank * (1.0 - damping) / damping
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
     weighted = edges.join(out_deg, "src").select("src", "dst", (1.0 / F.col("_deg")).alias("_w")).checkpoint()
     state = (nodes.join(out_deg.select(F.col("src").alias("node"), F.lit(False).alias("_has_out")), "node", "left")
              .select("node", F.col("_has_out").isNull().alias("dangling"), F.lit(1.0 / n).alias("rank"))
              .checkpoint())
+    dangling_mass = state.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iter):
-        dangling_mass = state.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
         contrib = (weighted.join(state.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("_w")).alias("_in")))
         base = (1.0 - damping) / n + damping * dangling_mass / n
@@ -36,9 +44,11 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
                .select("node", "dangling", "rank",
                        (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("_new"))
                .checkpoint())
-        delta = new.agg(F.sum(F.abs(F.col("_new") - F.col("rank")))).first()[0]
+        delta, dangling_mass = new.agg(F.sum(F.abs(F.col("_new") - F.col("rank"))),
+                                       F.sum(F.when(F.col("dangling"), F.col("_new")))).first()
+        dangling_mass = dangling_mass or 0.0
         state = new.select("node", "dangling", F.col("_new").alias("rank"))
-        if delta < tol:
+        if delta <= stop_at:
             break
     return state.select("node", "rank")
 
