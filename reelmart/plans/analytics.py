@@ -55,11 +55,11 @@ def approx_top_tags(docs: DataFrame, share: float = HEAVY_HITTER_SHARE) -> DataF
     """Tags used by at least ``share`` of the tag documents (every row counted).
 
     Counts combine map-side per tag, so one pass with memory per distinct tag
-    per task; the threshold is a scalar subquery over the same rows, and the
-    reported counts are exact."""
+    per task; the threshold is a scalar subquery over the counts themselves
+    (Spark reuses their shuffle), and the reported counts are exact."""
     tags = td.parse_tag_docs(docs.select("doc")).where(F.col("tag").isNotNull()).select("tag")
-    total = tags.select(F.count(F.lit(1))).scalar()
     counts = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("approx_docs"))
+    total = counts.select(F.sum("approx_docs")).scalar()
     return counts.where(F.col("approx_docs") >= F.lit(share) * total)
 
 

@@ -82,7 +82,7 @@ def orphan_ratings(ratings: DataFrame, lines: DataFrame) -> DataFrame:
 def rating_histogram(ratings: DataFrame) -> DataFrame:
     """Rows per distinct rating value (NULL its own group) and their share."""
     counts = ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("rows"))
-    total = ratings.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("rows")).scalar()
     return counts.select("rating", "rows", (F.col("rows") / total).alias("share"))
 
 
