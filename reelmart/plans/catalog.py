@@ -285,3 +285,32 @@ def dump_reject_reason_counts(dump: DataFrame) -> DataFrame:
 
 def dump_reject_reason_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dump_reject_reason_counts(read_table(spark, data_dir, PRODUCT_DUMP))
+
+
+def first_batch_put_request(first: DataFrame, table_name: str = SHOP_TABLE) -> DataFrame:
+    """The accepted first records as a single put-request batch (at most 25
+    items, so one batch), items in line order."""
+    items = first.select("line_no", ti.item_struct(STRING_ATTRIBUTES, NUMBER_ATTRIBUTES, CATALOG_COLUMNS)
+                         .alias("_item"))
+    listed = items.agg(F.sort_array(F.collect_list(F.struct("line_no", "_item"))).alias("_l"))
+    requests = F.transform(F.col("_l"), lambda e: F.struct(F.struct(e["_item"].alias("Item")).alias("PutRequest")))
+    return listed.select(F.size("_l").cast("int").alias("n_items"),
+                         F.to_json(F.create_map(F.lit(table_name), requests)).alias("batch"))
+
+
+def write_first_batch(spark: SparkSession, dump_path: str, out_path: str) -> None:
+    """Convert the first batch of the dump and write it as one batch document."""
+    dump = spark.read.parquet(dump_path)
+    first_batch_put_request(catalog_etl_first_batch(dump)).select("batch") \
+        .coalesce(1).write.mode("errorifexists").text(out_path)
+
+
+def run_refresh_catalog_from_dump(spark: SparkSession, dump_path: str, catalog_path: str, out_path: str,
+                                  quarantine_path: str, index_path: str) -> None:
+    """Convert the dump, quarantine its rejected lines, write the refreshed
+    table to a new location (the old one stays) and rebuild its index. The same
+    inputs always give the same table."""
+    dump = spark.read.parquet(dump_path)
+    catalog_etl_rejects(dump).write.mode("errorifexists").parquet(quarantine_path)
+    refresh_catalog_from_dump(dump, spark.read.parquet(catalog_path)).write.mode("errorifexists").parquet(out_path)
+    write_category_price_index(build_category_price_index(spark.read.parquet(out_path)), index_path)

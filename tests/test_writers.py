@@ -120,3 +120,41 @@ def test_keyed_table_declaration(spark, tmp_path):
     props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES songs_t").collect()}
     assert props["hash_key"] == "Artist" and props["range_key"] == "SongTitle"
     spark.sql("DROP TABLE songs_t")
+
+
+def test_more_writers(spark, sf_dir, tmp_path):
+    dump = os.path.join(sf_dir, "product_dump.parquet")
+    catalog.write_first_batch(spark, dump, str(tmp_path / "first"))
+    text = "".join(open(f, encoding="utf-8").read() for f in glob.glob(str(tmp_path / "first" / "part-*")))
+    doc = json.loads(text)
+    first = catalog.catalog_etl_first_batch(spark.read.parquet(dump)).orderBy("pos").collect()
+    assert [q["PutRequest"]["Item"]["asin"]["S"] for q in doc["shop-electronics"]] == [r.asin for r in first]
+    out = tmp_path / "refresh"
+    catalog.run_refresh_catalog_from_dump(spark, dump, os.path.join(sf_dir, "catalog_items.parquet"),
+                                          str(out / "table"), str(out / "quarantine"), str(out / "index"))
+    assert spark.read.parquet(str(out / "table")).count() == catalog.refresh_catalog_from_dump_job(spark, sf_dir).count()
+    puts = os.path.join(sf_dir, "put_requests.parquet")
+    loc = str(tmp_path / "songs")
+    keyed_tables.run_song_table_upsert(spark, puts, "songs_w", loc, buckets=4)
+    keyed_tables.run_song_table_upsert(spark, puts, "songs_w", loc, buckets=4)
+    assert spark.table("songs_w").count() == keyed_tables.song_table_upsert_job(spark, sf_dir).count()
+    spark.sql("DROP TABLE songs_w")
+    keyed_tables.run_featured_items_import(spark, puts, str(tmp_path / "featured"))
+    assert spark.read.parquet(str(tmp_path / "featured")).count() == \
+        keyed_tables.featured_items_import_job(spark, sf_dir).count()
+    from reelmart.plans import lookups
+    lookups.run_serve_lookup_events(spark, os.path.join(sf_dir, "lookup_events.parquet"),
+                                    os.path.join(sf_dir, "catalog_items.parquet"), str(tmp_path / "answers"))
+    assert spark.read.parquet(str(tmp_path / "answers")).count() == \
+        spark.read.parquet(os.path.join(sf_dir, "lookup_events.parquet")).count()
+
+
+def test_command_line(spark, sf_dir, tmp_path):
+    from reelmart import cli
+    src = _movie_text(spark, sf_dir, tmp_path)
+    cli.main(["genre-counts", src, str(tmp_path / "cli-counts")])
+    assert read_key_value_text(spark, str(tmp_path / "cli-counts")).count() == movies.genre_counts_job(spark, sf_dir).count()
+    cli.main(["movie-ids-by-tag", os.path.join(sf_dir, "tag_docs.parquet"), str(tmp_path / "cli-index"),
+              "--early-users"])
+    assert spark.read.json(str(tmp_path / "cli-index")).count() == \
+        tags.movie_ids_by_tag_early_users_job(spark, sf_dir).count()
