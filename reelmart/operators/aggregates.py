@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.session import checkpoint_dir
+from reelmart.session import checkpoint_dir, materialize
 
 
 def count_by_key(df: DataFrame, key: str, name: str = "count") -> DataFrame:
@@ -63,8 +63,8 @@ def with_position(df: DataFrame, order: list[Column], pos: str = "pos") -> DataF
     laid = (df.repartitionByRange(*order).sortWithinPartitions(*order)
             .withColumn("_pid", F.spark_partition_id())
             .withColumn("_idx", F.monotonically_increasing_id()
-                        - F.shiftleft(F.spark_partition_id().cast("long"), 33))
-            .checkpoint(eager=True))
+                        - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
+    laid = materialize(laid)
     sizes = laid.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a single-task running sum is bounded by the
     # number of partitions, not by the data.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.session import checkpoint_dir
+from reelmart.session import checkpoint_dir, materialize
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, rel_error: float = 2e-4,
@@ -22,19 +22,21 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, rel_erro
     so the distance to the fixed point is at most d/(1-d) times the last
     step's change; it stops once that bound is below ``rel_error`` times the
     smallest possible rank (1-d)/N, which bounds every node's relative error.
-    Each step is checkpointed to the shared folder, then one aggregate over
-    the checkpointed ranks gives both the change and the next dangling mass.
-    Returns (node, rank); ranks sum to 1."""
+    Each step is cached and checkpointed to the shared folder while one
+    aggregate gives both the change and the next dangling mass. Returns
+    (node, rank); ranks sum to 1."""
     spark = edges.sparkSession
     checkpoint_dir(spark)
+    edges = materialize(edges.select("src", "dst"))
+    nodes = materialize(nodes.select("node"))
     n = nodes.count()
     min_rank = (1.0 - damping) / n
     stop_at = rel_error * min_rank * (1.0 - damping) / damping
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    weighted = edges.join(out_deg, "src").select("src", "dst", (1.0 / F.col("_deg")).alias("_w")).checkpoint()
-    state = (nodes.join(out_deg.select(F.col("src").alias("node"), F.lit(False).alias("_has_out")), "node", "left")
-             .select("node", F.col("_has_out").isNull().alias("dangling"), F.lit(1.0 / n).alias("rank"))
-             .checkpoint())
+    weighted = materialize(edges.join(out_deg, "src").select("src", "dst", (1.0 / F.col("_deg")).alias("_w")))
+    state = materialize(
+        nodes.join(out_deg.select(F.col("src").alias("node"), F.lit(False).alias("_has_out")), "node", "left")
+        .select("node", F.col("_has_out").isNull().alias("dangling"), F.lit(1.0 / n).alias("rank")))
     dangling_mass = state.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iter):
         contrib = (weighted.join(state.select(F.col("node").alias("src"), "rank"), "src")
@@ -43,11 +45,16 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, rel_erro
         new = (state.join(contrib, "node", "left")
                .select("node", "dangling", "rank",
                        (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("_new"))
-               .checkpoint())
-        delta, dangling_mass = new.agg(F.sum(F.abs(F.col("_new") - F.col("rank"))),
-                                       F.sum(F.when(F.col("dangling"), F.col("_new")))).first()
+               .persist())
+        # A lazy checkpoint of the cached step is written right after the job
+        # that sums the change, so each step costs two jobs, one of them a
+        # read of the cache.
+        stored = new.checkpoint(eager=False)
+        delta, dangling_mass = stored.agg(F.sum(F.abs(F.col("_new") - F.col("rank"))),
+                                          F.sum(F.when(F.col("dangling"), F.col("_new")))).first()
+        new.unpersist()
         dangling_mass = dangling_mass or 0.0
-        state = new.select("node", "dangling", F.col("_new").alias("rank"))
+        state = stored.select("node", "dangling", F.col("_new").alias("rank"))
         if delta <= stop_at:
             break
     return state.select("node", "rank")
@@ -63,14 +70,14 @@ def bipartite_components(pairs: DataFrame, left: str, right: str, max_iter: int
     of all left nodes costs one partial row per task. Returns (left, label)
     where label is the smallest id in the component."""
     checkpoint_dir(pairs.sparkSession)
-    edges = pairs.select(left, right).distinct().checkpoint()
-    labels = edges.select(left).distinct().withColumn("label", F.col(left)).checkpoint()
+    edges = materialize(pairs.select(left, right).distinct())
+    labels = materialize(edges.select(left).distinct().withColumn("label", F.col(left)))
     for _ in range(max_iter):
         right_labels = (edges.join(labels, left).groupBy(right).agg(F.min("label").alias("_rl")))
         proposed = (edges.join(right_labels, right).groupBy(left).agg(F.min("_rl").alias("_pl")))
         new = (labels.join(proposed, left, "left")
-               .select(left, "label", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("_new"))
-               .checkpoint())
+               .select(left, "label", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("_new")))
+        new = materialize(new)
         changed = new.where(F.col("_new") != F.col("label")).limit(1).count()
         labels = new.select(left, F.col("_new").alias("label"))
         if changed == 0:

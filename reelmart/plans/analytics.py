@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.aggregates import top_k_per_group
+from reelmart.session import materialize
 from reelmart.operators.graph import bipartite_components, pagerank
-from reelmart.plans.catalog import also_bought_edges, catalog_etl
+from reelmart.plans.catalog import catalog_etl, latest_also_bought
 from reelmart.plans.ratings import latest_ratings, user_genre_profile
 from reelmart.plans.tags import tag_movie_pairs
 from reelmart.sources import product_dump as pd_src
@@ -90,8 +91,9 @@ def sampled_rating_audit(ratings: DataFrame, per_movie: int = AUDIT_SAMPLE_PER_M
 
 def also_bought_rank(dump: DataFrame, damping: float = 0.85) -> DataFrame:
     """Damped random-surfer rank over the also-bought graph of the dump."""
-    edges = also_bought_edges(dump)
-    nodes = (pd_src.parsable_records(dump).select(F.col("asin").alias("node"))
+    latest = materialize(latest_also_bought(dump))
+    edges = latest.select(F.col("asin").alias("src"), F.explode("links").alias("dst"))
+    nodes = (latest.select(F.col("asin").alias("node"))
              .unionByName(edges.select(F.col("dst").alias("node"))).distinct())
     ranks = pagerank(edges, nodes, damping)
     return ranks.select(F.col("node").alias("asin"), "rank")
@@ -146,7 +148,7 @@ def rating_factor_model(ratings: DataFrame, rank: int = 10, holdout_share: float
     from pyspark.ml.recommendation import ALS
     current = latest_ratings(ratings).where(F.col("rating").between(0.5, 5.0))
     bucket = F.pmod(F.xxhash64(F.lit(seed), "userId", "movieId"), F.lit(1000))
-    split = current.withColumn("_test", bucket < int(holdout_share * 1000)).checkpoint()
+    split = materialize(current.withColumn("_test", bucket < int(holdout_share * 1000)))
     train = split.where(~F.col("_test")).select("userId", "movieId", "rating")
     test = split.where(F.col("_test")).select("userId", "movieId", "rating")
     mu = train.select(F.avg("rating")).scalar()

@@ -68,16 +68,22 @@ def dump_duplicate_asins(dump: DataFrame) -> DataFrame:
         .where(F.col("lines") >= 2))
 
 
+def latest_also_bought(dump: DataFrame) -> DataFrame:
+    """(asin, links) from each asin's parsable record with the largest line_no:
+    the distinct strings of its also-bought list other than itself. The list
+    is extracted before the shuffle, so only asins and links move."""
+    recs = pd_src.parsable_records(dump)
+    listed = F.try_variant_get(F.col("rec"), "$.related.also_bought", "array<string>")
+    slim = recs.select("asin", "line_no", F.coalesce(listed, F.array().cast("array<string>")).alias("_l"))
+    latest = slim.groupBy("asin").agg(F.max_by("_l", "line_no").alias("_l"))
+    return latest.select("asin", F.array_distinct(F.filter("_l", lambda x: x.isNotNull() & (x != F.col("asin"))))
+                         .alias("links"))
+
+
 def also_bought_edges(dump: DataFrame) -> DataFrame:
     """(src, dst): from each asin's latest parsable record to every distinct
     asin in its also-bought list other than itself."""
-    recs = pd_src.parsable_records(dump)
-    latest = (recs.groupBy("asin").agg(F.max_by("rec", "line_no").alias("rec")))
-    links = F.try_variant_get(F.col("rec"), "$.related.also_bought", "array<string>")
-    return (latest.select(F.col("asin").alias("src"),
-                          F.explode(F.array_distinct(F.filter(F.coalesce(links, F.array().cast("array<string>")),
-                                                              lambda x: x.isNotNull()))).alias("dst"))
-            .where(F.col("dst") != F.col("src")))
+    return latest_also_bought(dump).select(F.col("asin").alias("src"), F.explode("links").alias("dst"))
 
 
 def latest_record_asins(dump: DataFrame) -> DataFrame:

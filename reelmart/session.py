@@ -64,3 +64,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name under the shared checkpoint folder."""
     base = checkpoint_dir(spark)
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex}")
+
+
+def materialize(df):
+    """Checkpoint ``df`` to the shared folder, computing it once.
+
+    An eager checkpoint runs the plan to count it and again to write it; a
+    cache in between makes the write read the counted rows instead. The cache
+    is released once the files are written: the returned frame reads them."""
+    checkpoint_dir(df.sparkSession)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
