@@ -55,6 +55,24 @@ def upsert(base: DataFrame, latest: DataFrame, keys: list[str]) -> DataFrame:
     return kept.unionByName(latest, allowMissingColumns=True)
 
 
+def put_items(base: DataFrame, puts: DataFrame, keys: KeySpec, seq: str) -> DataFrame:
+    """Bulk put: per key the put with the largest ``seq`` replaces the whole
+    item (or adds it); keys without puts keep their base item. A NULL key is
+    an error, as a store rejects an item without its key."""
+    cols = keys.columns
+    checked = puts.withColumn(
+        "_ok", F.when(F.greatest(*[F.col(c).isNull() for c in cols]),
+                      F.raise_error(F.lit("put without a key"))).otherwise(F.lit(True)))
+    values = [c for c in puts.columns if c not in cols and c != seq]
+    latest = latest_per_key(checked.where(F.col("_ok")).drop("_ok"), cols, seq, values).drop(seq)
+    return upsert(base, latest, cols)
+
+
+def order_by_range_key(df: DataFrame, keys: KeySpec, index_range: str) -> DataFrame:
+    """Index results in ascending range-key order, ties by the primary key."""
+    return df.orderBy(F.col(index_range).asc(), *[F.col(c).asc() for c in keys.columns])
+
+
 def key_equals(df: DataFrame, keys: KeySpec, hash_value, range_value=None) -> DataFrame:
     """Items whose hash key (and range key, when given) equal the values exactly."""
     cond = F.col(keys.hash_key) == F.lit(hash_value)

@@ -89,9 +89,10 @@ def load_overwrite(df: DataFrame, table: str) -> None:
 
 def load_movies_table(spark: SparkSession, lines: DataFrame, table: str = "movies",
                       mode: str = "raw", location: str | None = None) -> DataFrame:
-    """Declare ``movies`` if absent and reload it by overwrite from the lines;
-    the source lines stay in place. Returns the loaded rows with line_id."""
-    declare_table(spark, table, MOVIES_SCHEMA, location)
+    """Declare ``movies`` over comma-delimited text if absent and reload it by
+    overwrite from the lines; the source lines stay in place. Returns the
+    loaded rows with line_id."""
+    ml.create_delimited_table(spark, table, MOVIES_SCHEMA, ",", location)
     rows = movies_raw(lines) if mode == "raw" else movies_csv(lines)
     load_overwrite(rows.select("movieId", "title", "genres"), table)
     return rows

@@ -10,7 +10,7 @@ Two readings are offered:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import int_or_null, split_distinct_nonempty
@@ -73,3 +73,23 @@ def latest_movies(lines: DataFrame, line_col: str = "line", order_col: str = "li
             .select("movieId", F.col("_m.title").alias("title"), F.col("_m.genres").alias("genres"),
                     split_distinct_nonempty(F.coalesce(F.col("_m.genres"), F.lit(""))).alias("genre_set"),
                     order_col))
+
+
+def create_delimited_table(spark: SparkSession, name: str, schema: str, sep: str = ",",
+                           location: str | None = None) -> None:
+    """Declare a table over delimited text if it is absent. Whitespace is kept
+    and ``\\N`` marks NULL, so values survive a write and a read unchanged; a
+    column may be called ``timestamp``."""
+    loc = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING csv "
+              f"OPTIONS (sep '{sep}', ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false', "
+              f"nullValue '\\\\N', header 'false', lineSep '\\n'){loc}")
+
+
+def read_delimited(spark: SparkSession, path, mode: str = "raw") -> DataFrame:
+    """Read movie text files as (line_no, movieId, title, genres): ``raw`` splits
+    at every comma by position, ``csv`` honours quotes and skips header, blank
+    and all-comma lines. Lines end at a newline only."""
+    lines = (spark.read.option("lineSep", "\n").text(path)
+             .select(F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")))
+    return parse_raw(lines) if mode == "raw" else parse_csv(lines)

@@ -162,3 +162,16 @@ def explode_put_batches(batches: DataFrame, batch_col: str = "batch") -> DataFra
         F.explode(F.from_json(F.col(batch_col), BATCH_SCHEMA)).alias("table_name", "_reqs"))
     return parsed.select("table_name", F.posexplode("_reqs").alias("pos", "_r")).select(
         "table_name", "pos", F.col("_r.PutRequest.Item").alias("item"))
+
+
+def import_typed_items(items: DataFrame, declared: dict[str, str], item_col: str = "item",
+                       extra: bool = False) -> DataFrame:
+    """Plain typed columns from a column of type-tagged JSON items; ``declared``
+    maps attribute names to their tag (S, N or M). With ``extra``, undeclared
+    attributes are kept as a map of name to text."""
+    attrs = attributes(F.col(item_col))
+    others = [c for c in items.columns if c != item_col]
+    cols = import_columns(attrs, declared)
+    if extra:
+        cols.append(extra_attributes(attrs, list(declared)).alias("extra"))
+    return items.select(*others, *cols)

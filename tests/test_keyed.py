@@ -202,3 +202,46 @@ def test_put_reject_reason_counts(spark, sf_dir):
         counts[k] = counts.get(k, 0) + 1
     got = {(r.table_name, r.reason): r.requests for r in keyed_tables.put_reject_reason_counts(df).collect()}
     assert got == counts
+
+
+def test_generic_put_items_and_index_order(spark):
+    from reelmart.operators.keyed import order_by_range_key, put_items
+    from reelmart.sources.typed_items import import_typed_items
+    base = spark.createDataFrame([("a", "s1", "x"), ("b", "s2", "y")], "Artist string, SongTitle string, Album string")
+    puts = spark.createDataFrame([(1, "a", "s1", "old"), (3, "a", "s1", None), (2, "c", "s3", "z")],
+                                 "seq bigint, Artist string, SongTitle string, Album string")
+    out = {(r.Artist, r.SongTitle): r.Album for r in
+           put_items(base, puts, KeySpec("Artist", "SongTitle"), "seq").collect()}
+    assert out == {("a", "s1"): None, ("b", "s2"): "y", ("c", "s3"): "z"}
+    bad = spark.createDataFrame([(1, None, "s", "q")], "seq bigint, Artist string, SongTitle string, Album string")
+    with pytest.raises(Exception):
+        put_items(base, bad, KeySpec("Artist", "SongTitle"), "seq").collect()
+    # Invented featured items: map keys differ between kinds and keep their case.
+    items = spark.createDataFrame([('{"id":{"S":"007"},"price":{"N":"58.0"},"features":{"M":{"os":{"S":"v1"}}}}',),
+                                   ('{"id":{"S":"008"},"price":{"N":"-1.5"},"features":{"M":{"ISBN":{"S":"0-00"}}}}',),
+                                   ('{"id":{"S":"009"},"color":{"S":"red"}}',)], "item string")
+    got = {r.id: r for r in import_typed_items(items, {"id": "S", "price": "N", "features": "M"}, extra=True).collect()}
+    assert got["007"].price == Decimal(58) and got["007"].features == {"os": "v1"}
+    assert got["008"].price == Decimal("-1.5") and got["008"].features == {"ISBN": "0-00"}
+    assert got["009"].price is None and got["009"].features is None and got["009"].extra == {"color": "red"}
+    rows = spark.createDataFrame([("2", "A", Decimal(5)), ("1", "A", Decimal(5)), ("3", "A", Decimal(1))],
+                                 "asin string, category string, price decimal(38,10)")
+    assert [r.asin for r in order_by_range_key(rows, KeySpec("asin"), "price").collect()] == ["3", "1", "2"]
+
+
+def test_delimited_table_and_reader(spark, tmp_path):
+    from reelmart.sources.movie_lines import create_delimited_table, read_delimited
+    src = tmp_path / "movies.txt"
+    # Invented movie lines with a quoted comma, a header and a \N field.
+    src.write_text('movieId,title,genres\n1,"Harbor, The (1999)",Drama\n2, Spaced ,\\N\n', encoding="utf-8")
+    raw = read_delimited(spark, str(src)).orderBy("line_no").collect()
+    assert [(r.movieId, r.title, r.genres) for r in raw] == [(None, "title", "genres"), (1, '"Harbor', " The (1999)\""),
+                                                             (2, " Spaced ", None)]
+    csv = read_delimited(spark, str(src), mode="csv").orderBy("line_no").collect()
+    assert [(r.movieId, r.title) for r in csv] == [(1, "Harbor, The (1999)"), (2, " Spaced ")]
+    create_delimited_table(spark, "delim_t", "movieId INT, title STRING, genres STRING", location=str(tmp_path / "t"))
+    spark.createDataFrame([(r.movieId, r.title, r.genres) for r in raw], "movieId int, title string, genres string") \
+        .write.insertInto("delim_t", overwrite=True)
+    back = sorted((r.movieId or 0, r.title, r.genres) for r in spark.table("delim_t").collect())
+    assert back == sorted((r.movieId or 0, r.title, r.genres) for r in raw)
+    spark.sql("DROP TABLE delim_t")
