@@ -122,7 +122,7 @@ def category_from_title(catalog: DataFrame, dump: DataFrame) -> DataFrame:
     indexer = StringIndexer(inputCol="category", outputCol="label").fit(train)
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="title", outputCol="words", pattern="[^\\p{L}\\p{N}]+", toLowercase=True),
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 18),
+        HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
         IDF(inputCol="tf", outputCol="features"),
         NaiveBayes(featuresCol="features", labelCol="label", smoothing=0.1),
     ])
