@@ -1,6 +1,6 @@
 """Command-line entry points for the jobs that read and write locations.
 
-    spark-submit -m reelmart.cli genre-counts <input> <output>
+    python -m reelmart.cli genre-counts <input> <output>
     python -m reelmart.cli movie-ids-by-tag <input collection> <output collection> [--early-users]
 """
 
