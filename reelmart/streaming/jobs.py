@@ -68,10 +68,11 @@ def start_daily_rating_counts(ratings: DataFrame, sink: KeyedBatchSink, checkpoi
             .option("checkpointLocation", checkpoint))
 
 
-def start_hourly_lookup_counts(events: DataFrame, out: str, checkpoint: str, delay: str = "0 seconds"):
+def start_hourly_lookup_counts(events: DataFrame, out: str, checkpoint: str, delay: str = "10 minutes"):
     """Requests per function in one-hour arrival windows. Events arrive in
-    arrival order, so the watermark trails the newest arrival by ``delay`` and
-    each window is appended once it can no longer change."""
+    arrival order; the watermark trails the newest arrival by ``delay`` (a
+    margin for clock skew between receivers) and each window is appended once
+    it can no longer change."""
     counts = (events.withWatermark("received_at", delay)
               .groupBy(F.window("received_at", WINDOW).alias("w"), "function_name")
               .agg(F.count(F.lit(1)).alias("events"))
