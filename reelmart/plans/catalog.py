@@ -320,3 +320,24 @@ def run_refresh_catalog_from_dump(spark: SparkSession, dump_path: str, catalog_p
     catalog_etl_rejects(dump).write.mode("errorifexists").parquet(quarantine_path)
     refresh_catalog_from_dump(dump, spark.read.parquet(catalog_path)).write.mode("errorifexists").parquet(out_path)
     write_category_price_index(build_category_price_index(spark.read.parquet(out_path)), index_path)
+
+
+def category_price_stats(catalog: DataFrame) -> DataFrame:
+    """Per category: items, items with a price, and the smallest, mean and
+    largest price (NULL prices ignored, zero prices included), for pricing
+    reviews of the catalog."""
+    return (catalog.where(F.col("category").isNotNull()).groupBy("category")
+            .agg(F.count(F.lit(1)).alias("items"), F.count("price").alias("priced"),
+                 F.min("price").alias("min_price"), F.avg("price").cast("double").alias("mean_price"),
+                 F.max("price").alias("max_price")))
+
+
+def category_price_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return category_price_stats(read_table(spark, data_dir, CATALOG_ITEMS))
+
+
+CATEGORY_PRICE_STATS_SQL = """
+SELECT category, count(*) AS items, count(price) AS priced, min(price) AS min_price,
+       avg(price) AS mean_price, max(price) AS max_price
+FROM catalog_items WHERE category IS NOT NULL GROUP BY category
+"""
