@@ -65,9 +65,11 @@ def user_rating_counts(ratings: DataFrame) -> DataFrame:
 
 
 def unrated_movies(ratings: DataFrame, lines: DataFrame) -> DataFrame:
-    """Listed movies that no rating row mentions (NULL ratings count)."""
+    """Listed movies that no rating row mentions (NULL ratings count). The
+    rated ids are deduplicated map-side first, so the hot movie sends one row
+    per task to the anti join instead of all its ratings."""
     movies = latest_movies(lines).select("movieId", "title")
-    return movies.join(ratings.select("movieId"), "movieId", "left_anti")
+    return movies.join(ratings.select("movieId").distinct(), "movieId", "left_anti")
 
 
 def orphan_ratings(ratings: DataFrame, lines: DataFrame) -> DataFrame:
