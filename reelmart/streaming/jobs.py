@@ -21,7 +21,7 @@ from reelmart.sources import product_dump as pd_src
 from reelmart.sources import tag_docs as td
 from reelmart.sources.tables import (CATALOG_ITEMS, LOOKUP_EVENTS, MOVIE_LINES, PRODUCT_DUMP, PUT_REQUESTS,
                                      TAG_DOCS, USER_RATINGS, read_table, table_path)
-from reelmart.streaming.sinks import KeyedBatchSink, run_available, table_stream
+from reelmart.streaming.sinks import KeyedBatchSink, prefer_rocksdb_state, run_available, table_stream
 
 WINDOW = "1 hour"
 
@@ -153,6 +153,7 @@ def start_catalog_etl(dump: DataFrame, sink: KeyedBatchSink, quarantine: str, ch
 # --------------------------------------------------------------- job wrappers
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    prefer_rocksdb_state(spark)
     return table_stream(spark, table_path(data_dir, name))
 
 

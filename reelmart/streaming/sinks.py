@@ -52,6 +52,20 @@ class KeyedBatchSink:
                 .select(*self.keys, *[F.col(f"_cur.{c}").alias(c) for c in values]).drop(BATCH_COL))
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed to the
+    shared folder) unless the session already chose a provider: the state of
+    a per-key aggregate grows with its number of keys and would not fit in
+    executor memory. Applies to queries started afterwards."""
+    current = spark.conf.get(STATE_PROVIDER_KEY, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def run_available(query_writer) -> None:
     """Start a stream with the available-now trigger and wait until it has
     processed everything that had arrived."""
