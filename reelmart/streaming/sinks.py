@@ -28,29 +28,63 @@ def table_stream(spark: SparkSession, table_path: str, max_files_per_trigger: in
     return reader.parquet(table_path)
 
 
+def _child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+
+
 class KeyedBatchSink:
     """Per-batch folders of rows keyed by ``keys``; the current row of a key is
-    the one with the largest ``order`` (batch id by default)."""
+    the one with the largest ``order`` (batch id by default).
+
+    Every ``compact_every`` batches the current rows are written once more as
+    a snapshot folder; readers take the newest snapshot plus the batches after
+    it, so reading stays bounded however long the stream runs. Snapshots and
+    batch folders are written with overwrite, so a replayed batch rewrites the
+    same files."""
 
-    def __init__(self, path: str, keys: list[str], order: list[str] | None = None):
+    def __init__(self, path: str, keys: list[str], order: list[str] | None = None, compact_every: int = 20):
         self.path = path
         self.keys = keys
         self.order = order or [BATCH_COL]
+        self.compact_every = compact_every
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         (df.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
          .write.mode("overwrite").parquet(os.path.join(self.path, f"batch={batch_id}")))
-
-    def stored(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(os.path.join(self.path, "batch=*"))
-
-    def current(self, spark: SparkSession) -> DataFrame:
-        rows = self.stored(spark)
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(df.sparkSession, batch_id)
+
+    def _ids(self, spark: SparkSession, prefix: str) -> list[int]:
+        return sorted(int(n.split("=", 1)[1]) for n in _child_folders(spark, self.path)
+                      if n.startswith(prefix + "=") and n.split("=", 1)[1].isdigit())
+
+    def stored(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The newest snapshot (at most ``upto``) and the batches after it."""
+        snaps = [s for s in self._ids(spark, "snapshot") if upto is None or s <= upto]
+        since = snaps[-1] if snaps else -1
+        batches = [b for b in self._ids(spark, "batch") if b > since and (upto is None or b <= upto)]
+        paths = ([os.path.join(self.path, f"snapshot={since}")] if snaps else []) + \
+                [os.path.join(self.path, f"batch={b}") for b in batches]
+        return spark.read.parquet(*paths)
+
+    def current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        rows = self.stored(spark, upto)
         values = [c for c in rows.columns if c not in self.keys]
         best = F.max_by(F.struct(*[F.col(c) for c in values]), F.struct(*[F.col(c) for c in self.order]))
         return (rows.groupBy(*self.keys).agg(best.alias("_cur"))
                 .select(*self.keys, *[F.col(f"_cur.{c}").alias(c) for c in values]).drop(BATCH_COL))
 
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Write the current rows of all batches up to ``upto`` as a snapshot."""
+        cur = self.current(spark, upto).withColumn(BATCH_COL, F.lit(upto).cast("long"))
+        cur.write.mode("overwrite").parquet(os.path.join(self.path, f"snapshot={upto}"))
+
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"

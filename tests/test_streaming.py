@@ -61,13 +61,17 @@ def test_genre_counts_stream(spark, sf_dir, split_table, tmp_path):
     ck = str(tmp_path / "ck")
     _run_twice(jobs.start_genre_counts, lambda n: table_stream(spark, folder, n), (sink, ck))
     assert len(sink.stored(spark).select("_batch").distinct().collect()) >= 2
+    # A snapshot taken now answers the same, alone or with later batches.
+    last = max(r["_batch"] for r in sink.stored(spark).select("_batch").distinct().collect())
+    sink.compact(spark, last)
+    assert sorted(r["_batch"] for r in sink.stored(spark).select("_batch").distinct().collect()) == [last]
     want = movies.genre_counts_job(spark, sf_dir)
     assert as_multiset(sink.current(spark).select("genre", "count").collect()) == as_multiset(want.collect())
 
 
 def test_tag_index_and_latest_ratings_streams(spark, sf_dir, split_table, tmp_path):
     docs = split_table("tag_docs", "doc_id")
-    sink = KeyedBatchSink(str(tmp_path / "tags"), ["tag"])
+    sink = KeyedBatchSink(str(tmp_path / "tags"), ["tag"], compact_every=1)
     _run_twice(jobs.start_tag_index, lambda n: table_stream(spark, docs, n), (sink, str(tmp_path / "ck1")))
     assert as_multiset(sink.current(spark).select("tag", "movie_ids").collect()) == \
         as_multiset(tags.movie_ids_by_tag_job(spark, sf_dir).collect())
