@@ -57,7 +57,8 @@ def html_escape(text) -> Column:
     return c
 
 
-_EXP_FORM = "^(-?)([0-9])\\.([0-9]+)E(-?[0-9]+)$"
+# A number in Java exponent form, as Spark writes large or tiny doubles.
+EXP_FORM = "^(-?)([0-9])\\.([0-9]+)E(-?[0-9]+)$"
 
 
 def json_number_text(text) -> Column:
@@ -65,11 +66,11 @@ def json_number_text(text) -> Column:
     switches to exponent notation outside [1e-3, 1e7). Rewrite such a form as a
     plain decimal with at least one fractional digit (1.0E7 gives '10000000.0')."""
     c = col_of(text)
-    m = F.regexp_extract(c, _EXP_FORM, 0)
-    sign = F.regexp_extract(c, _EXP_FORM, 1)
-    head = F.regexp_extract(c, _EXP_FORM, 2)
-    tail = F.regexp_replace(F.regexp_extract(c, _EXP_FORM, 3), "0+$", "")
-    exp = F.regexp_extract(c, _EXP_FORM, 4).try_cast("int")
+    m = F.regexp_extract(c, EXP_FORM, 0)
+    sign = F.regexp_extract(c, EXP_FORM, 1)
+    head = F.regexp_extract(c, EXP_FORM, 2)
+    tail = F.regexp_replace(F.regexp_extract(c, EXP_FORM, 3), "0+$", "")
+    exp = F.regexp_extract(c, EXP_FORM, 4).try_cast("int")
     digits = F.concat(head, tail)
     n = F.length(digits)
     point = exp + 1  # digits before the point

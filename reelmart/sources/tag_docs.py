@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.text import _EXP_FORM, json_number_text
+from reelmart.functions.text import EXP_FORM, json_number_text
 from reelmart.functions.barrier import parse_once
 from reelmart.sources.tables import spread_for_parsing
 
@@ -23,7 +23,7 @@ def _member_text(doc: Column, parsed: Column, name: str) -> Column:
     # Only a number in exponent form needs rewriting; a string that merely
     # looks like one is kept, which the typed re-read tells apart.
     is_number = F.from_json(doc, f"`{name}` double")[name].isNotNull()
-    return F.when(raw.rlike(_EXP_FORM) & is_number, json_number_text(raw)).otherwise(raw)
+    return F.when(raw.rlike(EXP_FORM) & is_number, json_number_text(raw)).otherwise(raw)
 
 
 def numeric_member(doc, name: str) -> Column:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from reelmart.functions.text import decimal_plain_text
 
 # Compact JSON of one typed scalar, as Spark re-serialises a member read as text.
-_S_VALUE = '^\\{"S":"[^"\\\\]*+(?:\\\\.[^"\\\\]*+)*+"\\}$'
-_N_VALUE = '^\\{"N":"[^"\\\\]*+(?:\\\\.[^"\\\\]*+)*+"\\}$'
-_M_VALUE = '^\\{"M":\\{.*\\}\\}$'
+S_VALUE = '^\\{"S":"[^"\\\\]*+(?:\\\\.[^"\\\\]*+)*+"\\}$'
+N_VALUE = '^\\{"N":"[^"\\\\]*+(?:\\\\.[^"\\\\]*+)*+"\\}$'
+M_VALUE = '^\\{"M":\\{.*\\}\\}$'
 # Accepted number text: optional minus, digits, optional point with digits.
 _NUMBER_TEXT = "^-?([0-9]+)(\\.[0-9]+)?$"
 MAX_INTEGER_DIGITS = 28
@@ -32,29 +32,29 @@ def attributes(item) -> Column:
 
 
 def s_text(value: Column) -> Column:
-    return F.when(value.rlike(_S_VALUE), F.from_json(value, "S string")["S"])
+    return F.when(value.rlike(S_VALUE), F.from_json(value, "S string")["S"])
 
 
 def n_text(value: Column) -> Column:
-    return F.when(value.rlike(_N_VALUE), F.from_json(value, "N string")["N"])
+    return F.when(value.rlike(N_VALUE), F.from_json(value, "N string")["N"])
 
 
 def m_map(value: Column) -> Column:
     """A map value's members as name -> typed value text."""
-    return F.when(value.rlike(_M_VALUE), F.from_json(value, "M map<string,string>")["M"])
+    return F.when(value.rlike(M_VALUE), F.from_json(value, "M map<string,string>")["M"])
 
 
 def _scalar_ok(v: Column) -> Column:
-    return v.rlike(_S_VALUE) | v.rlike(_N_VALUE)
+    return v.rlike(S_VALUE) | v.rlike(N_VALUE)
 
 
 def typed_value_ok(v: Column) -> Column:
     """S or N holding a string, or M holding an object of such values (two
     levels of maps are checked)."""
     inner_ok = F.forall(F.map_values(m_map(v)),
-                        lambda x: _scalar_ok(x) | (x.rlike(_M_VALUE)
+                        lambda x: _scalar_ok(x) | (x.rlike(M_VALUE)
                                                    & F.forall(F.map_values(m_map(x)), _scalar_ok)))
-    return _scalar_ok(v) | (v.rlike(_M_VALUE) & F.coalesce(inner_ok, F.lit(False)))
+    return _scalar_ok(v) | (v.rlike(M_VALUE) & F.coalesce(inner_ok, F.lit(False)))
 
 
 def number_text_ok(t: Column) -> Column:
