@@ -182,7 +182,7 @@ def read_dump_lines(spark: SparkSession, path) -> DataFrame:
     times 2**40 plus the line's position. The file ranking runs over the small
     table of file names only."""
     raw = (spark.read.option("lineSep", "\n").text(path)
-           .select(F.col("value").alias("line"), F.input_file_name().alias("_file"),
+           .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("_file"),
                    F.monotonically_increasing_id().alias("_mid")))
     # One task reads a whole gzip file, so ids rise with the line position.
     first = raw.groupBy("_file").agg(F.min("_mid").alias("_first"))

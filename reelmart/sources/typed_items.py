@@ -121,7 +121,8 @@ def put_batches(items: DataFrame, item_col: str, table_name: str, key: str, size
     the same batches. ``item_col`` holds an item struct. Columns: batch_id,
     n_items, batch (JSON text ``{table: [{"PutRequest": {"Item": ...}}]}``)."""
     spark = items.sparkSession
-    n_shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    n_shards = shards or (int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism)
     from pyspark.sql import Window
     shard = F.pmod(F.xxhash64(F.col(key)), F.lit(n_shards))
     w = Window.partitionBy("_shard").orderBy(F.col(key))
