@@ -73,8 +73,11 @@ def latest_also_bought(dump: DataFrame) -> DataFrame:
     the distinct strings of its also-bought list other than itself. The list
     is extracted before the shuffle, so only asins and links move."""
     recs = pd_src.parsable_records(dump)
-    listed = F.try_variant_get(F.col("rec"), "$.related.also_bought", "array<string>")
-    slim = recs.select("asin", "line_no", F.coalesce(listed, F.array().cast("array<string>")).alias("_l"))
+    items = F.try_variant_get(F.col("rec"), "$.related.also_bought", "array<variant>")
+    # Only string entries name products; numbers or nested values do not.
+    strings = F.transform(F.filter(items, lambda v: F.schema_of_variant(v) == "STRING"),
+                          lambda v: F.variant_get(v, "$", "string"))
+    slim = recs.select("asin", "line_no", F.coalesce(strings, F.array().cast("array<string>")).alias("_l"))
     latest = slim.groupBy("asin").agg(F.max_by("_l", "line_no").alias("_l"))
     return latest.select("asin", F.array_distinct(F.filter("_l", lambda x: x.isNotNull() & (x != F.col("asin"))))
                          .alias("links"))

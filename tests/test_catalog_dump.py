@@ -138,3 +138,14 @@ def test_reject_reason_counts(spark, sf_dir):
     got = {r.reason: (r.lines, r.share) for r in catalog.dump_reject_reason_counts(df).collect()}
     assert {k: v[0] for k, v in got.items()} == counts
     assert abs(sum(v[1] for v in got.values()) - 1) < 1e-9
+
+
+def test_links_are_strings_only(spark):
+    # Invented records: a numeric entry, a repeat, a self link and a missing list.
+    lines = ["{'asin': 'A', 'related': {'also_bought': ['B', 'B', 7, 'A', None, ['C']]}}",
+             "{'asin': 'B', 'related': {'also_bought': ['A']}}",
+             "{'asin': 'C'}",
+             "{'asin': 'D', 'related': {'also_bought': 'A'}}"]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_no bigint, line string")
+    got = {r.asin: r.sources for r in catalog.also_bought_in_degree(df).collect()}
+    assert got == {"A": 1, "B": 1}
