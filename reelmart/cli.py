@@ -21,7 +21,7 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("movie-ids-by-tag")
     p.add_argument("input")
     p.add_argument("output")
-    p.add_argument("--input-format", default="parquet")
+    p.add_argument("--input-format", default="parquet", help="a Spark format, or jsonl for JSON Lines documents")
     p.add_argument("--output-format", default="json")
     p.add_argument("--early-users", action="store_true")
     p = sub.add_parser("catalog-etl")

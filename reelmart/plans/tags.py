@@ -30,11 +30,24 @@ def movie_ids_by_tag_early_users(docs: DataFrame) -> DataFrame:
     return movie_ids_by_tag(docs, user_below=EARLY_USER_LIMIT)
 
 
+def read_tag_collection(spark: SparkSession, input_path: str, fmt: str = "parquet") -> DataFrame:
+    """A tag-document collection as (doc_id, doc): a table with those columns
+    in any Spark format, or with ``fmt="jsonl"`` JSON Lines files whose lines
+    are the documents (the line's position in its file stands in for the id).
+    Either way every document is parsed by the same rules."""
+    if fmt == "jsonl":
+        lines = spark.read.option("lineSep", "\n").text(input_path)
+        return lines.where(F.trim("value") != "").select(
+            F.concat_ws(":", F.col("_metadata.file_path"), F.monotonically_increasing_id().cast("string"))
+            .alias("doc_id"), F.col("value").alias("doc"))
+    return spark.read.format(fmt).load(input_path).select("doc_id", "doc")
+
+
 def run_movie_ids_by_tag(spark: SparkSession, input_path: str, output_path: str, fmt: str = "parquet",
                          out_fmt: str = "json", user_below: float | None = None) -> None:
     """Read a tag-document collection and write one document per tag, the tag
     as ``_id``, to a new output collection."""
-    docs = spark.read.format(fmt).load(input_path)
+    docs = read_tag_collection(spark, input_path, fmt)
     write_documents(movie_ids_by_tag(docs, user_below), "tag", output_path, out_fmt)
 
 

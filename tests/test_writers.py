@@ -158,3 +158,14 @@ def test_command_line(spark, sf_dir, tmp_path):
               "--early-users"])
     assert spark.read.json(str(tmp_path / "cli-index")).count() == \
         tags.movie_ids_by_tag_early_users_job(spark, sf_dir).count()
+
+
+def test_tag_index_from_json_lines(spark, sf_dir, tmp_path):
+    docs = spark.read.parquet(os.path.join(sf_dir, "tag_docs.parquet")).collect()
+    src = tmp_path / "docs"
+    src.mkdir()
+    (src / "part-0.jsonl").write_text("\n".join(r.doc for r in docs) + "\n", encoding="utf-8")
+    out = str(tmp_path / "index")
+    tags.run_movie_ids_by_tag(spark, str(src), out, fmt="jsonl", user_below=tags.EARLY_USER_LIMIT)
+    want = {r.tag: r.movie_ids for r in tags.movie_ids_by_tag_early_users_job(spark, sf_dir).collect()}
+    assert {r["_id"]: r.movie_ids for r in spark.read.json(out).collect()} == want
