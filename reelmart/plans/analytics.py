@@ -13,7 +13,6 @@ from reelmart.operators.graph import bipartite_components, pagerank
 from reelmart.plans.catalog import catalog_etl, latest_also_bought
 from reelmart.plans.ratings import latest_ratings, user_genre_profile
 from reelmart.plans.tags import tag_movie_pairs
-from reelmart.sources import product_dump as pd_src
 from reelmart.sources import tag_docs as td
 from reelmart.sources.tables import (CATALOG_ITEMS, MOVIE_LINES, PRODUCT_DUMP, TAG_DOCS, USER_RATINGS,
                                      read_table)

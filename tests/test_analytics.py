@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from reelmart.plans import analytics, catalog, tags
 from reelmart.sources import tag_docs as td
-from tests import brute
 
 
 def test_distinct_sketches_within_five_percent(spark, sf_dir):

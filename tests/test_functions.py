@@ -1,6 +1,5 @@
 """Column expressions on small invented values."""
 
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
