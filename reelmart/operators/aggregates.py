@@ -34,11 +34,27 @@ def join_distinct(df: DataFrame, key: str, value: str, name: str = "joined", sep
 
 
 def concat_ordered(df: DataFrame, key: str, order: list[str], text: str, name: str = "body") -> DataFrame:
-    """One text per key: the fragments concatenated in ``order``, plus their number."""
-    entries = F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in order], F.col(text).alias("_t"))))
-    return df.groupBy(key).agg(
-        F.array_join(F.transform(entries, lambda e: e["_t"]), "").alias(name),
-        F.count(F.lit(1)).cast("int").alias("n_items"))
+    """One text per key: the fragments concatenated in ``order``, plus their
+    number.
+
+    Rows are range-partitioned on (key, order), so a key that holds a third
+    of the rows spans many partitions. Each partition joins its slice of a
+    key's fragments; only those slices, one per partition, meet for the final
+    concatenation, which is as large as the text it returns."""
+    sort_cols = [F.col(key)] + [F.col(c) for c in order]
+    first = F.struct(*[F.col(c) for c in order])
+    slices = (df.repartitionByRange(*sort_cols)
+              .withColumn("_pid", F.spark_partition_id())
+              .groupBy(key, "_pid")
+              .agg(F.min(first).alias("_first"),
+                   F.array_join(F.transform(
+                       F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in order], F.col(text).alias("_t")))),
+                       lambda e: e["_t"]), "").alias("_slice"),
+                   F.count(F.lit(1)).alias("_n")))
+    ordered = F.sort_array(F.collect_list(F.struct("_first", "_slice")))
+    return slices.groupBy(key).agg(
+        F.array_join(F.transform(ordered, lambda e: e["_slice"]), "").alias(name),
+        F.sum("_n").cast("int").alias("n_items"))
 
 
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int, pos: str = "pos") -> DataFrame:
