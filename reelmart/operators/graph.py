@@ -66,17 +66,23 @@ def bipartite_components(pairs: DataFrame, left: str, right: str, max_iter: int
 
     Labels start as each left node's own id; each round a right node takes the
     smallest label of its left nodes, and a left node the smallest label of its
-    right nodes. Every min combines map-side, so a right node shared by a third
-    of all left nodes costs one partial row per task. Returns (left, label)
-    where label is the smallest id in the component."""
+    right nodes, then the label of its label (labels are left ids of the same
+    component, so this pointer jump halves long chains each round). Every min
+    combines map-side, so a right node shared by a third of all left nodes
+    costs one partial row per task. Returns (left, label) where label is the
+    smallest id in the component."""
     checkpoint_dir(pairs.sparkSession)
     edges = materialize(pairs.select(left, right).distinct())
     labels = materialize(edges.select(left).distinct().withColumn("label", F.col(left)))
     for _ in range(max_iter):
         right_labels = (edges.join(labels, left).groupBy(right).agg(F.min("label").alias("_rl")))
         proposed = (edges.join(right_labels, right).groupBy(left).agg(F.min("_rl").alias("_pl")))
-        new = (labels.join(proposed, left, "left")
-               .select(left, "label", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("_new")))
+        stepped = (labels.join(proposed, left, "left")
+                   .select(left, "label", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("_mid")))
+        # Pointer jump: a node's label is itself a node; take that node's label.
+        hop = stepped.select(F.col(left).alias("_via"), F.col("_mid").alias("_hop"))
+        new = (stepped.join(hop, stepped["_mid"] == hop["_via"], "left")
+               .select(left, "label", F.least(F.col("_mid"), F.coalesce(F.col("_hop"), F.col("_mid"))).alias("_new")))
         new = materialize(new)
         changed = new.where(F.col("_new") != F.col("label")).limit(1).count()
         labels = new.select(left, F.col("_new").alias("label"))

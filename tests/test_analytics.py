@@ -178,3 +178,13 @@ def test_taste_clusters_cover_users(spark, sf_dir):
     users = {x.userId for x in analytics.user_genre_profile(r, lines).select("userId").distinct().collect()}
     rows = out.collect()
     assert {x.userId for x in rows} == users and all(0 <= x.cluster < 4 for x in rows)
+
+
+def test_components_of_a_long_chain(spark):
+    from reelmart.operators.graph import bipartite_components
+    # Invented chain m000 - m001 - ... - m063 linked by one tag per neighbour pair.
+    n = 64
+    pairs = [(f"t{i}", f"m{i:03d}") for i in range(n - 1)] + [(f"t{i}", f"m{i + 1:03d}") for i in range(n - 1)]
+    df = spark.createDataFrame(pairs, "tag string, movie_id string")
+    labels = {r.movie_id: r.label for r in bipartite_components(df, "movie_id", "tag").collect()}
+    assert labels == {f"m{i:03d}": "m000" for i in range(n)}
