@@ -149,3 +149,11 @@ def test_links_are_strings_only(spark):
     df = spark.createDataFrame(list(enumerate(lines)), "line_no bigint, line string")
     got = {r.asin: r.sources for r in catalog.also_bought_in_degree(df).collect()}
     assert got == {"A": 1, "B": 1}
+
+
+def test_first_batch_limits_on_edge_records(spark):
+    df = spark.createDataFrame(list(enumerate(EDGE_LINES[:7])), "line_no bigint, line string")
+    two = catalog.catalog_etl_first_batch(df, n=2).orderBy("pos").collect()
+    assert [(r.asin, r.pos) for r in two] == [("0001", 1), ("0004", 2)]
+    capped = catalog.catalog_etl_first_batch(df, n=25, scan_cap=3).collect()
+    assert [r.asin for r in capped] == ["0001"]
