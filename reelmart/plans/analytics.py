@@ -17,8 +17,8 @@ from reelmart.sources import tag_docs as td
 from reelmart.sources.tables import (CATALOG_ITEMS, MOVIE_LINES, PRODUCT_DUMP, TAG_DOCS, USER_RATINGS,
                                      read_table)
 
-# HyperLogLog++ relative standard deviation: 1%, so a 5% error bound is more
-# than five standard deviations; each group holds a fixed 2**14 registers.
+# HyperLogLog++ relative standard deviation when the sketch is chosen: 1%, so a
+# 5% error bound is more than five standard deviations.
 DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: rank error at most n / 1000.
 QUANTILE_ACCURACY = 1000
@@ -29,17 +29,32 @@ AUDIT_SEED = 20240101
 
 # ------------------------------------------------------------------- sketches
 
-def approx_distinct_taggers_per_tag(docs: DataFrame) -> DataFrame:
-    """Estimated distinct users (userId text) per tag, fixed memory per tag."""
+def distinct_per_key(df: DataFrame, key: str, value: str, name: str, sketch: bool = False) -> DataFrame:
+    """Distinct ``value`` per ``key`` as a double.
+
+    By default the (key, value) pairs are deduplicated and counted: exact,
+    with memory bounded per task, and a hot key is spread over reducers by its
+    pairs. With ``sketch`` a HyperLogLog++ per key is used instead (fixed
+    2**14 registers, 1% standard error), which pays off only for few keys with
+    very many distinct values: its registers cost about 12 KB per key in every
+    task."""
+    if sketch:
+        agg = F.approx_count_distinct(value, DISTINCT_RSD)
+    else:
+        agg = F.count_distinct(value)
+    return df.groupBy(key).agg(agg.cast("double").alias(name))
+
+
+def approx_distinct_taggers_per_tag(docs: DataFrame, sketch: bool = False) -> DataFrame:
+    """Distinct users (userId text) per tag, within 5% and in bounded memory."""
     parsed = td.parse_tag_docs(docs.select("doc")).where(F.col("tag").isNotNull() & F.col("user_id").isNotNull())
-    return parsed.groupBy("tag").agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("approx_users"))
+    return distinct_per_key(parsed, "tag", "user_id", "approx_users", sketch)
 
 
-def approx_distinct_raters_per_movie(ratings: DataFrame) -> DataFrame:
-    """Estimated distinct users per movie, fixed memory even for the hot movie."""
-    return ratings.groupBy("movieId").agg(
-        F.approx_count_distinct("userId", DISTINCT_RSD).cast("double").alias("approx_users"))
+def approx_distinct_raters_per_movie(ratings: DataFrame, sketch: bool = False) -> DataFrame:
+    """Distinct users per movie, within 5% and in bounded memory even for the
+    hot movie."""
+    return distinct_per_key(ratings, "movieId", "userId", "approx_users", sketch)
 
 
 def approx_rating_quantiles(ratings: DataFrame) -> DataFrame:
