@@ -13,12 +13,15 @@ from reelmart.sources.tables import MOVIE_LINES, USER_RATINGS, read_table
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """Current rating per (userId, movieId): among rows with a rating and a
     timestamp, the one with the largest timestamp, then the largest rating.
-    Keys are user-movie pairs, so the hot movie spreads over many keys and the
-    max combines map-side."""
-    best = F.max(F.struct("timestamp", "rating"))
-    return (ratings.where(F.col("rating").isNotNull() & F.col("timestamp").isNotNull())
-            .groupBy("userId", "movieId").agg(best.alias("_b"))
-            .select("userId", "movieId", F.col("_b.rating").alias("rating"), F.col("_b.timestamp").alias("timestamp")))
+
+    Two hash aggregates with primitive buffers: the largest rating per
+    (user, movie, timestamp), then the rating at the largest timestamp, which
+    is now unique per pair. Keys are user-movie pairs, so the hot movie
+    spreads over many keys, and both steps combine map-side."""
+    valid = ratings.where(F.col("rating").isNotNull() & F.col("timestamp").isNotNull())
+    per_time = valid.groupBy("userId", "movieId", "timestamp").agg(F.max("rating").alias("rating"))
+    return (per_time.groupBy("userId", "movieId")
+            .agg(F.max_by("rating", "timestamp").alias("rating"), F.max("timestamp").alias("timestamp")))
 
 
 def movie_rating_summary(ratings: DataFrame, lines: DataFrame) -> DataFrame:
