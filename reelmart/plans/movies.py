@@ -100,11 +100,35 @@ def load_movies_table(spark: SparkSession, lines: DataFrame, table: str = "movie
 
 def load_ratings_table(spark: SparkSession, ratings: DataFrame, table: str = "ratings",
                        location: str | None = None) -> None:
-    """Declare ``ratings`` if absent and reload it with every row as delivered."""
-    declare_table(spark, table, RATINGS_SCHEMA, location)
+    """Declare ``ratings`` over comma-delimited text if absent and reload it
+    with every rating row as delivered (NULLs, repeats and odd values kept)."""
+    ml.create_delimited_table(spark, table, RATINGS_SCHEMA, ",", location)
     load_overwrite(ratings.select("userId", "movieId", "rating", "timestamp"), table)
 
 
+TAGS_SCHEMA = "userId INT, movieId INT, tag STRING, timestamp BIGINT"
+
+
+def tags_rows(docs: DataFrame) -> DataFrame:
+    """Tag documents as typed rows: userId and movieId as INT and timestamp as
+    BIGINT when their text is plain digits in range (NULL otherwise), the tag
+    as text."""
+    from reelmart.functions.text import int_or_null
+    from reelmart.sources.tag_docs import parse_tag_docs
+    parsed = parse_tag_docs(docs.select("doc"))
+    ts = F.col("ts")
+    return parsed.select(int_or_null(F.col("user_id")).alias("userId"),
+                         int_or_null(F.col("movie_id")).alias("movieId"), "tag",
+                         F.when(ts.rlike("^[+-]?[0-9]+$"), ts.try_cast("bigint")).alias("timestamp"))
+
+
+def load_tags_table(spark: SparkSession, docs: DataFrame, table: str = "tags", location: str | None = None) -> None:
+    """Declare ``tags`` over comma-delimited text if absent and reload it from
+    the tag documents, one row per document."""
+    ml.create_delimited_table(spark, table, TAGS_SCHEMA, ",", location)
+    load_overwrite(tags_rows(docs), table)
+
+
 def load_movies_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return movies_raw(read_table(spark, data_dir, MOVIE_LINES))
 

@@ -34,8 +34,8 @@ def numeric_member(doc, name: str) -> Column:
 
 
 def parse_tag_docs(docs: DataFrame, doc_col: str = "doc", user_below: float | None = None) -> DataFrame:
-    """Columns doc_id, user_id, movie_id, tag (all text, NULL when absent or
-    null). Documents that are not JSON objects give NULLs everywhere.
+    """Columns doc_id, user_id, movie_id, tag, ts (all text, NULL when absent
+    or null). Documents that are not JSON objects give NULLs everywhere.
 
     ``user_below`` keeps only documents whose userId is a JSON number below it,
     applied while reading the source, before anything else touches the rows."""
@@ -50,7 +50,8 @@ def parse_tag_docs(docs: DataFrame, doc_col: str = "doc", user_below: float | No
         *others,
         _member_text(doc, parsed, "userId").alias("user_id"),
         _member_text(doc, parsed, "movieId").alias("movie_id"),
-        _member_text(doc, parsed, "tag").alias("tag"))
+        _member_text(doc, parsed, "tag").alias("tag"),
+        _member_text(doc, parsed, "timestamp").alias("ts"))
 
 
 def tag_movie_rows(docs: DataFrame, doc_col: str = "doc", user_below: float | None = None) -> DataFrame:

@@ -169,3 +169,18 @@ def test_tag_index_from_json_lines(spark, sf_dir, tmp_path):
     tags.run_movie_ids_by_tag(spark, str(src), out, fmt="jsonl", user_below=tags.EARLY_USER_LIMIT)
     want = {r.tag: r.movie_ids for r in tags.movie_ids_by_tag_early_users_job(spark, sf_dir).collect()}
     assert {r["_id"]: r.movie_ids for r in spark.read.json(out).collect()} == want
+
+
+def test_tags_and_ratings_tables(spark, sf_dir, tmp_path):
+    docs = spark.read.parquet(os.path.join(sf_dir, "tag_docs.parquet"))
+    movies.load_tags_table(spark, docs, "tags_t", location=str(tmp_path / "tags"))
+    movies.load_tags_table(spark, docs, "tags_t", location=str(tmp_path / "tags"))
+    t = spark.table("tags_t")
+    assert t.count() == docs.count()
+    typed = {(r.userId, r.movieId, r.tag, r.timestamp) for r in movies.tags_rows(docs).collect()}
+    assert {(r.userId, r.movieId, r.tag, r.timestamp) for r in t.collect()} == typed
+    # A userId written as a string and a float movieId stay readable or NULL.
+    row = movies.tags_rows(spark.createDataFrame(
+        [("1", '{"userId":"37","movieId":21.0,"tag":"x","timestamp":5}')], "doc_id string, doc string")).first()
+    assert (row.userId, row.movieId, row.tag, row.timestamp) == (37, None, "x", 5)
+    spark.sql("DROP TABLE tags_t")
