@@ -12,6 +12,7 @@ from reelmart.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the named job."""
     parser = argparse.ArgumentParser(prog="reelmart")
     sub = parser.add_subparsers(dest="job", required=True)
     for name in ("genre-counts", "genre-counts-sorted"):

@@ -18,6 +18,7 @@ class KeySpec:
 
     @property
     def columns(self) -> list[str]:
+        """The key columns, hash key first."""
         return [self.hash_key] + ([self.range_key] if self.range_key else [])
 
 

@@ -209,40 +209,59 @@ def user_taste_clusters(ratings: DataFrame, lines: DataFrame, k: int = 8, seed:
 # ------------------------------------------------------------------ job wrappers
 
 def approx_distinct_taggers_per_tag_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users (userId text) per tag, within 5% and in bounded memory. Reads the tables of
+    ``data_dir``."""
     return approx_distinct_taggers_per_tag(read_table(spark, data_dir, TAG_DOCS))
 
 
 def approx_distinct_raters_per_movie_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users per movie, within 5% and in bounded memory even for the hot movie. Reads the
+    tables of ``data_dir``."""
     return approx_distinct_raters_per_movie(read_table(spark, data_dir, USER_RATINGS))
 
 
 def approx_rating_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles per movie (rank error at most n/1000) and exact n. Reads the tables of
+    ``data_dir``."""
     return approx_rating_quantiles(read_table(spark, data_dir, USER_RATINGS))
 
 
 def approx_top_tags_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags used by at least ``share`` of the tag documents (every row counted). Reads the tables
+    of ``data_dir``."""
     return approx_top_tags(read_table(spark, data_dir, TAG_DOCS))
 
 
 def sampled_rating_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible sample of up to ``per_movie`` rating rows per movie. Reads the tables of
+    ``data_dir``."""
     return sampled_rating_audit(read_table(spark, data_dir, USER_RATINGS))
 
 
 def also_bought_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Damped random-surfer rank over the also-bought graph of the dump. Reads the tables of ``data_dir``."""
     return also_bought_rank(read_table(spark, data_dir, PRODUCT_DUMP))
 
 
 def tag_linked_movie_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of movies linked by a common tag, labelled by the smallest movie id
+    text, with their sizes. Reads the tables of ``data_dir``."""
     return tag_linked_movie_groups(read_table(spark, data_dir, TAG_DOCS))
 
 
 def category_from_title_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn category from title words on the catalog (multinomial naive Bayes over hashed term
+    counts, one pass of aggregation to train) and predict it for every converted dump product.
+    Reads the tables of ``data_dir``."""
     return category_from_title(read_table(spark, data_dir, CATALOG_ITEMS), read_table(spark, data_dir, PRODUCT_DUMP))
 
 
 def rating_factor_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latent user and movie factors learned from current ratings on the 0.5-5 scale, evaluated on
+    held-out user-movie pairs. Reads the tables of ``data_dir``."""
     return rating_factor_model(read_table(spark, data_dir, USER_RATINGS))
 
 
 def user_taste_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster users by their genre-share profiles with k-means. Reads the tables of ``data_dir``."""
     return user_taste_clusters(read_table(spark, data_dir, USER_RATINGS), read_table(spark, data_dir, MOVIE_LINES))

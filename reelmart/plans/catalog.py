@@ -89,10 +89,6 @@ def also_bought_edges(dump: DataFrame) -> DataFrame:
     return latest_also_bought(dump).select(F.col("asin").alias("src"), F.explode("links").alias("dst"))
 
 
-def latest_record_asins(dump: DataFrame) -> DataFrame:
-    return pd_src.parsable_records(dump).select("asin").distinct()
-
-
 def also_bought_in_degree(dump: DataFrame) -> DataFrame:
     """Per listed asin: how many distinct asins list it."""
     return also_bought_edges(dump).groupBy(F.col("dst").alias("asin")).agg(F.count(F.lit(1)).alias("sources"))
@@ -199,35 +195,48 @@ def category_price_at_most(catalog: DataFrame, category: str = PRICE_QUERY_CATEG
 # ---------------------------------------------------------------- job wrappers
 
 def catalog_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean catalog: one row per asin among complete records, from its complete line with the
+    largest line_no, which ``line_no`` reports. Reads the tables of ``data_dir``."""
     return catalog_etl(read_table(spark, data_dir, PRODUCT_DUMP))
 
 
 def catalog_etl_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines the conversion cannot use, with the first reason and the text. Reads the tables of
+    ``data_dir``."""
     return catalog_etl_rejects(read_table(spark, data_dir, PRODUCT_DUMP))
 
 
 def catalog_etl_first_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ``n`` complete records among the first ``scan_cap`` lines in line_no order;
+    rejected lines count toward the cap. Reads the tables of ``data_dir``."""
     return catalog_etl_first_batch(read_table(spark, data_dir, PRODUCT_DUMP))
 
 
 def dump_duplicate_asins_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Asins on two or more parsable lines: lines, distinct texts, first and last line_no. Reads
+    the tables of ``data_dir``."""
     return dump_duplicate_asins(read_table(spark, data_dir, PRODUCT_DUMP))
 
 
 def also_bought_in_degree_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listed asin: how many distinct asins list it. Reads the tables of ``data_dir``."""
     return also_bought_in_degree(read_table(spark, data_dir, PRODUCT_DUMP))
 
 
 def refresh_catalog_from_dump_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the converted dump onto the catalog as whole-item puts: converted asins take the
+    dump's values (source 'dump'), the rest stay ('catalog'). Reads the tables of ``data_dir``."""
     return refresh_catalog_from_dump(read_table(spark, data_dir, PRODUCT_DUMP),
                                      read_table(spark, data_dir, CATALOG_ITEMS))
 
 
 def export_typed_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """asin and its type-tagged JSON item (NULL attributes omitted). Reads the tables of ``data_dir``."""
     return export_typed_items(read_table(spark, data_dir, CATALOG_ITEMS))
 
 
 def export_put_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All catalog items as put-request batches of at most ``size``. Reads the tables of ``data_dir``."""
     return export_put_batches(read_table(spark, data_dir, CATALOG_ITEMS))
 
 
@@ -241,18 +250,24 @@ def import_put_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_category_price_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items with both a category and a price, keyed by (category, price). Reads the tables of
+    ``data_dir``."""
     return build_category_price_index(read_table(spark, data_dir, CATALOG_ITEMS))
 
 
 def category_item_counts_sorted_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items per category, smallest first, ties by category. Reads the tables of ``data_dir``."""
     return category_item_counts_sorted(read_table(spark, data_dir, CATALOG_ITEMS))
 
 
 def cheapest_items_per_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k cheapest items above zero per category (ties by asin). Reads the tables of ``data_dir``."""
     return cheapest_items_per_category(read_table(spark, data_dir, CATALOG_ITEMS))
 
 
 def category_price_at_most_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index range query: items of ``category`` priced at most ``bound``, numbered by price then
+    asin. Reads the tables of ``data_dir``."""
     return category_price_at_most(read_table(spark, data_dir, CATALOG_ITEMS))
 
 
@@ -293,6 +308,8 @@ def dump_reject_reason_counts(dump: DataFrame) -> DataFrame:
 
 
 def dump_reject_reason_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dump lines per reject reason (NULL reason = complete) and their share of all lines: a
+    quality monitor for successive dumps. Reads the tables of ``data_dir``."""
     return dump_reject_reason_counts(read_table(spark, data_dir, PRODUCT_DUMP))
 
 
@@ -336,6 +353,9 @@ def category_price_stats(catalog: DataFrame) -> DataFrame:
 
 
 def category_price_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category: items, items with a price, and the smallest, mean and largest price (NULL
+    prices ignored, zero prices included), for pricing reviews of the catalog. Reads the tables of
+    ``data_dir``."""
     return category_price_stats(read_table(spark, data_dir, CATALOG_ITEMS))
 
 

@@ -56,10 +56,12 @@ def run_genre_counts_sorted(spark: SparkSession, input_path: str, output_path: s
 
 
 def genre_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences per genre token: genre, count. Reads the tables of ``data_dir``."""
     return genre_counts(read_table(spark, data_dir, MOVIE_LINES))
 
 
 def genre_counts_sorted_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre counts with ``pos``, rarest first, ties by genre. Reads the tables of ``data_dir``."""
     return genre_counts_sorted(read_table(spark, data_dir, MOVIE_LINES))
 
 
@@ -130,14 +132,17 @@ def load_tags_table(spark: SparkSession, docs: DataFrame, table: str = "tags", l
 
 
 def load_movies_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """line_id, movieId, title, genres by positional split (no quotes). Reads the tables of ``data_dir``."""
     return movies_raw(read_table(spark, data_dir, MOVIE_LINES))
 
 
 def load_movies_csv_mode_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """line_id, movieId, title, genres by CSV rules. Reads the tables of ``data_dir``."""
     return movies_csv(read_table(spark, data_dir, MOVIE_LINES))
 
 
 def load_ratings_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating rows exactly as delivered, as the ratings table load stores them. Reads the tables of ``data_dir``."""
     return read_table(spark, data_dir, USER_RATINGS).select("userId", "movieId", "rating", "timestamp")
 
 
@@ -178,14 +183,19 @@ def genre_pair_counts(lines: DataFrame) -> DataFrame:
 
 
 def genre_counts_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct movies per release year and genre (year from a title ending in '(dddd)'; NULL year
+    is its own group). Reads the tables of ``data_dir``."""
     return genre_counts_by_year(read_table(spark, data_dir, MOVIE_LINES))
 
 
 def repeated_movie_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movie ids on two or more CSV lines, with lines, distinct versions and the last line id.
+    Reads the tables of ``data_dir``."""
     return repeated_movie_ids(read_table(spark, data_dir, MOVIE_LINES))
 
 
 def genre_pair_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies per unordered pair of genres they carry together. Reads the tables of ``data_dir``."""
     return genre_pair_counts(read_table(spark, data_dir, MOVIE_LINES))
 
 

@@ -98,38 +98,53 @@ def duplicate_rating_rows(ratings: DataFrame) -> DataFrame:
 
 
 def latest_rating_per_user_movie_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current rating per (userId, movieId): among rows with a rating and a timestamp, the one with
+    the largest timestamp, then the largest rating. Reads the tables of ``data_dir``."""
     return latest_ratings(read_table(spark, data_dir, USER_RATINGS))
 
 
 def movie_rating_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rated movie: current ratings, their mean and the title if listed. Reads the tables of
+    ``data_dir``."""
     return movie_rating_summary(read_table(spark, data_dir, USER_RATINGS), read_table(spark, data_dir, MOVIE_LINES))
 
 
 def genre_rating_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre: current ratings of its movies and their mean. Reads the tables of ``data_dir``."""
     return genre_rating_summary(read_table(spark, data_dir, USER_RATINGS), read_table(spark, data_dir, MOVIE_LINES))
 
 
 def user_genre_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (userId, genre): the user's current ratings of movies with that genre and their share of
+    all the user's ratings of listed movies. Reads the tables of ``data_dir``."""
     return user_genre_profile(read_table(spark, data_dir, USER_RATINGS), read_table(spark, data_dir, MOVIE_LINES))
 
 
 def user_rating_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: all rows, distinct movies, first and last non-NULL timestamp. Reads the tables of
+    ``data_dir``."""
     return user_rating_counts(read_table(spark, data_dir, USER_RATINGS))
 
 
 def unrated_movies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed movies that no rating row mentions (NULL ratings count). Reads the tables of ``data_dir``."""
     return unrated_movies(read_table(spark, data_dir, USER_RATINGS), read_table(spark, data_dir, MOVIE_LINES))
 
 
 def orphan_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating rows whose movie is not listed, counted per movie id. Reads the tables of ``data_dir``."""
     return orphan_ratings(read_table(spark, data_dir, USER_RATINGS), read_table(spark, data_dir, MOVIE_LINES))
 
 
 def rating_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per distinct rating value (NULL its own group) and their share. Reads the tables of
+    ``data_dir``."""
     return rating_histogram(read_table(spark, data_dir, USER_RATINGS))
 
 
 def duplicate_rating_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows delivered more than once with identical values (NULL equals NULL). Reads the tables of
+    ``data_dir``."""
     return duplicate_rating_rows(read_table(spark, data_dir, USER_RATINGS))
 
 

@@ -90,30 +90,39 @@ def genre_tag_counts(lines: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def movie_ids_by_tag_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """tag -> its distinct movie ids, sorted as text and joined by ', '. Reads the tables of ``data_dir``."""
     return movie_ids_by_tag(read_table(spark, data_dir, TAG_DOCS))
 
 
 def movie_ids_by_tag_early_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index over documents whose userId is a JSON number below 100; the filter runs on the
+    source rows before anything else. Reads the tables of ``data_dir``."""
     return movie_ids_by_tag_early_users(read_table(spark, data_dir, TAG_DOCS))
 
 
 def tag_movie_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (tag, movie_id) pairs: the deduplicated edge list. Reads the tables of ``data_dir``."""
     return tag_movie_pairs(read_table(spark, data_dir, TAG_DOCS))
 
 
 def tag_movie_id_sets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """tag -> sorted array of distinct movie ids and its size. Reads the tables of ``data_dir``."""
     return tag_movie_id_sets(read_table(spark, data_dir, TAG_DOCS))
 
 
 def tags_by_movie_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """movie_id -> sorted array of distinct tags and its size. Reads the tables of ``data_dir``."""
     return tags_by_movie(read_table(spark, data_dir, TAG_DOCS))
 
 
 def tag_counts_sorted_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct documents per tag (movieId not needed), rarest first. Reads the tables of ``data_dir``."""
     return tag_counts_sorted(read_table(spark, data_dir, TAG_DOCS))
 
 
 def genre_tag_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct movies per (genre, tag): tag pairs join movies whose id, in plain digits, equals
+    the pair's movie id text ('11.0' joins nothing). Reads the tables of ``data_dir``."""
     return genre_tag_counts(read_table(spark, data_dir, MOVIE_LINES), read_table(spark, data_dir, TAG_DOCS))
 
 

@@ -17,6 +17,7 @@ LOOKUP_EVENTS = "lookup_events"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """The Parquet file (or folder) of table ``name`` in ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 

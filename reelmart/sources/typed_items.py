@@ -32,10 +32,12 @@ def attributes(item) -> Column:
 
 
 def s_text(value: Column) -> Column:
+    """The text of an ``{"S": text}`` value; NULL for any other shape."""
     return F.when(value.rlike(S_VALUE), F.from_json(value, "S string")["S"])
 
 
 def n_text(value: Column) -> Column:
+    """The number text of an ``{"N": text}`` value; NULL for any other shape."""
     return F.when(value.rlike(N_VALUE), F.from_json(value, "N string")["N"])
 
 
@@ -58,6 +60,7 @@ def typed_value_ok(v: Column) -> Column:
 
 
 def number_text_ok(t: Column) -> Column:
+    """Whether number text is an optional minus, digits and an optional fraction, with at most 28 integer digits (leading zeros aside)."""
     digits = F.regexp_extract(t, _NUMBER_TEXT, 1)
     return t.rlike(_NUMBER_TEXT) & (F.length(F.ltrim(digits, F.lit("0"))) <= MAX_INTEGER_DIGITS)
 
@@ -65,6 +68,7 @@ def number_text_ok(t: Column) -> Column:
 def all_number_texts(attrs: Column) -> Column:
     """Every N text of the item, nested maps included."""
     def texts_of(v):
+        """The N texts of one value and of the values of its map."""
         nested = F.transform(F.map_values(F.coalesce(m_map(v), F.create_map().cast("map<string,string>"))),
                              lambda x: F.array(n_text(x)))
         return F.concat(F.array(n_text(v)), F.flatten(nested))

@@ -107,6 +107,7 @@ def start_catalog_upsert(puts: DataFrame, sink: KeyedBatchSink, quarantine: str,
     """Merge each batch of shop puts by asin: the batch's latest valid put per
     asin is stored with its request_id, invalid puts go to the quarantine."""
     def merge(batch: DataFrame, batch_id: int) -> None:
+        """Quarantine the batch's invalid puts and store its latest valid put per asin."""
         classified = keyed_tables.classify_puts(batch).persist()
         try:
             (classified.where(F.col("reason").isNotNull())
@@ -135,6 +136,7 @@ def start_catalog_etl(dump: DataFrame, sink: KeyedBatchSink, quarantine: str, ch
     """Convert dump lines as they arrive: complete records merge into the
     catalog by asin (largest line_no wins), rejects append to the quarantine."""
     def merge(batch: DataFrame, batch_id: int) -> None:
+        """Quarantine the batch's rejected lines and store its latest complete record per asin."""
         classified = pd_src.classify_dump(batch).persist()
         try:
             (classified.where(F.col("reason").isNotNull()).select("line_no", "reason", "line")
@@ -158,6 +160,8 @@ def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_genre_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre counts kept by a stream over the movie lines; returns the current counts. Reads the
+    tables of ``data_dir``."""
     out, ck = _paths(spark, "genre-counts")
     sink = KeyedBatchSink(out, ["genre"])
     run_available(start_genre_counts(_stream(spark, data_dir, MOVIE_LINES), sink, ck))
@@ -165,6 +169,8 @@ def stream_genre_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_tag_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tag to movie ids index kept by a stream over the tag documents. Reads the tables of
+    ``data_dir``."""
     out, ck = _paths(spark, "tag-index")
     sink = KeyedBatchSink(out, ["tag"])
     run_available(start_tag_index(_stream(spark, data_dir, TAG_DOCS), sink, ck))
@@ -172,6 +178,8 @@ def stream_tag_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current rating per user and movie kept by a stream over the rating rows. Reads the tables of
+    ``data_dir``."""
     out, ck = _paths(spark, "latest-ratings")
     sink = KeyedBatchSink(out, ["userId", "movieId"])
     run_available(start_latest_ratings(_stream(spark, data_dir, USER_RATINGS), sink, ck))
@@ -179,6 +187,8 @@ def stream_latest_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_rating_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings per movie and UTC day kept by a stream; late rows update their day. Reads the tables
+    of ``data_dir``."""
     out, ck = _paths(spark, "daily-ratings")
     sink = KeyedBatchSink(out, ["movieId", "day"])
     run_available(start_daily_rating_counts(_stream(spark, data_dir, USER_RATINGS), sink, ck))
@@ -186,6 +196,8 @@ def stream_daily_rating_counts_job(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def stream_hourly_lookup_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per function and arrival hour: windows the stream emitted plus those still open.
+    Reads the tables of ``data_dir``."""
     out, ck = _paths(spark, "hourly-lookups")
     run_available(start_hourly_lookup_counts(_stream(spark, data_dir, LOOKUP_EVENTS), out, ck))
     emitted = spark.read.parquet(out)
@@ -193,6 +205,7 @@ def stream_hourly_lookup_counts_job(spark: SparkSession, data_dir: str) -> DataF
 
 
 def stream_lookup_summaries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Query-by-asin answers appended by a stream over the lookup events. Reads the tables of ``data_dir``."""
     out, ck = _paths(spark, "lookup-summaries")
     catalog = read_table(spark, data_dir, CATALOG_ITEMS)
     run_available(start_lookup_summaries(_stream(spark, data_dir, LOOKUP_EVENTS), catalog, out, ck))
@@ -200,6 +213,7 @@ def stream_lookup_summaries_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_catalog_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product table after a stream of shop puts, merged by asin. Reads the tables of ``data_dir``."""
     out, ck = _paths(spark, "catalog-upsert")
     sink = KeyedBatchSink(os.path.join(out, "puts"), ["asin"], ["request_id"])
     run_available(start_catalog_upsert(_stream(spark, data_dir, PUT_REQUESTS), sink,
@@ -208,6 +222,8 @@ def stream_catalog_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_catalog_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean catalog kept by a stream over the dump lines, merged by asin. Reads the tables of
+    ``data_dir``."""
     out, ck = _paths(spark, "catalog-etl")
     sink = KeyedBatchSink(os.path.join(out, "catalog"), ["asin"], ["line_no"])
     run_available(start_catalog_etl(_stream(spark, data_dir, PRODUCT_DUMP), sink,

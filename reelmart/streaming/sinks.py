@@ -55,6 +55,7 @@ class KeyedBatchSink:
         self.compact_every = compact_every
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch under its own folder (a replay overwrites it) and snapshot every few batches."""
         (df.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
          .write.mode("overwrite").parquet(os.path.join(self.path, f"batch={batch_id}")))
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
@@ -74,6 +75,7 @@ class KeyedBatchSink:
         return spark.read.parquet(*paths)
 
     def current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The current row of every key: the stored row with the largest order."""
         rows = self.stored(spark, upto)
         values = [c for c in rows.columns if c not in self.keys]
         best = F.max_by(F.struct(*[F.col(c) for c in values]), F.struct(*[F.col(c) for c in self.order]))
