@@ -265,3 +265,27 @@ def rating_factor_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_taste_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster users by their genre-share profiles with k-means. Reads the tables of ``data_dir``."""
     return user_taste_clusters(read_table(spark, data_dir, USER_RATINGS), read_table(spark, data_dir, MOVIE_LINES))
+
+
+# DuckDB statements stating the same results over the raw tables.
+
+APPROX_DISTINCT_RATERS_PER_MOVIE_SQL = """
+SELECT movieId, CAST(count(DISTINCT userId) AS DOUBLE) AS approx_users FROM user_ratings GROUP BY movieId
+"""
+
+
+def _tag_sql(sql: str) -> str:
+    from reelmart.plans.tags import TAG_ROWS_SQL
+    return sql.replace("{TAG_ROWS}", f"({TAG_ROWS_SQL})")
+
+
+APPROX_DISTINCT_TAGGERS_PER_TAG_SQL = _tag_sql("""
+SELECT tag, CAST(count(DISTINCT user_id) AS DOUBLE) AS approx_users FROM {TAG_ROWS}
+WHERE tag IS NOT NULL AND user_id IS NOT NULL GROUP BY tag
+""")
+
+APPROX_TOP_TAGS_SQL = _tag_sql("""
+WITH t AS (SELECT tag FROM {TAG_ROWS} WHERE tag IS NOT NULL)
+SELECT tag, count(*) AS approx_docs FROM t GROUP BY tag
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM t)
+""")

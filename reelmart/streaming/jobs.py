@@ -229,3 +229,16 @@ def stream_catalog_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run_available(start_catalog_etl(_stream(spark, data_dir, PRODUCT_DUMP), sink,
                                     os.path.join(out, "quarantine"), ck))
     return sink.current(spark).select(*catalog_plan.CATALOG_COLUMNS, "line_no")
+
+
+# DuckDB statements stating what the streams hold once every row has arrived.
+
+STREAM_DAILY_RATING_COUNTS_SQL = """
+SELECT movieId, CAST(to_timestamp(timestamp) AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS ratings
+FROM user_ratings WHERE timestamp IS NOT NULL GROUP BY ALL
+"""
+
+STREAM_HOURLY_LOOKUP_COUNTS_SQL = """
+SELECT function_name, date_trunc('hour', received_at AT TIME ZONE 'UTC') AS window_start, count(*) AS events
+FROM lookup_events GROUP BY ALL
+"""
