@@ -184,3 +184,20 @@ def test_tags_and_ratings_tables(spark, sf_dir, tmp_path):
         [("1", '{"userId":"37","movieId":21.0,"tag":"x","timestamp":5}')], "doc_id string, doc string")).first()
     assert (row.userId, row.movieId, row.tag, row.timestamp) == (37, None, "x", 5)
     spark.sql("DROP TABLE tags_t")
+
+
+def test_command_line_catalog_jobs(spark, sf_dir, tmp_path):
+    from reelmart import cli
+    rows = spark.read.parquet(os.path.join(sf_dir, "product_dump.parquet")).orderBy("line_no").collect()
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    with gzip.open(raw / "dump.gz", "wt", encoding="utf-8") as f:
+        f.write("\n".join(r.line for r in rows) + "\n")
+    out = tmp_path / "etl"
+    cli.main(["catalog-etl", str(raw / "*.gz"), str(out / "catalog"), str(out / "rejects"), str(out / "batches")])
+    assert spark.read.parquet(str(out / "catalog")).count() == catalog.catalog_etl_job(spark, sf_dir).count()
+    up = tmp_path / "up"
+    cli.main(["catalog-upsert", os.path.join(sf_dir, "catalog_items.parquet"),
+              os.path.join(sf_dir, "put_requests.parquet"), str(up / "table"), str(up / "quarantine"),
+              str(up / "index")])
+    assert spark.read.parquet(str(up / "table")).count() == keyed_tables.catalog_upsert_job(spark, sf_dir).count()
