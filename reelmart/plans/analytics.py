@@ -289,3 +289,13 @@ WITH t AS (SELECT tag FROM {TAG_ROWS} WHERE tag IS NOT NULL)
 SELECT tag, count(*) AS approx_docs FROM t GROUP BY tag
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM t)
 """)
+
+# Reachability closure over movies sharing a tag: fine as a statement of the
+# result on small tables, though the job itself never forms movie pairs.
+TAG_LINKED_MOVIE_GROUPS_SQL = _tag_sql("""
+WITH RECURSIVE pairs AS (
+  SELECT DISTINCT tag, movie_id FROM {TAG_ROWS} WHERE tag IS NOT NULL AND movie_id IS NOT NULL),
+adj AS (SELECT DISTINCT a.movie_id AS x, b.movie_id AS y FROM pairs a JOIN pairs b ON a.tag = b.tag),
+reach(x, y) AS (SELECT x, y FROM adj UNION SELECT r.x, a.y FROM reach r JOIN adj a ON r.y = a.x)
+SELECT x AS movie_id, min(y) AS group_id, count(DISTINCT y) AS group_size FROM reach GROUP BY x
+""")
