@@ -129,7 +129,7 @@ def read_segments(content: bytes) -> Iterator[tuple[int, int, list, np.ndarray,
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     """Write the ids of every text, each followed by ``end_id``, to token files
     in a new folder ``path``, in ascending ``doc_id`` order (null first, rows
-    of one id by text). A null text is empty. Range partitions follow each
+    of one id by a hash of the text). A null text is empty. Range partitions follow each
     other, so no task sees more than its share."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +147,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
                 before += int(ends[b] - ends[a])
                 a = b
 
-    order = [F.col("doc_id").asc_nulls_first(), F.col("text").asc_nulls_first()]
+    order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
     rows = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
     # The text writer puts a value's bytes into the file as they are.
     (rows.mapInArrow(encode, "segment binary").select(F.col("segment").cast("string"))
