@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -56,7 +57,7 @@ def mark_revisits(pages: DataFrame) -> DataFrame:
 
 
 def write_archives(records: DataFrame, path: str, date: str) -> None:
-    """Write the result of ``mark_revisits`` as WARC files in a new folder. A
+    """Write the result of ``mark_revisits`` as gzipped WARC files in a new folder. A
     revisit record keeps the response's HTTP header and leaves out its payload.
     Line breaks in urls are percent-encoded."""
     def field(name: str, value: Column) -> Column:
@@ -75,7 +76,8 @@ def write_archives(records: DataFrame, path: str, date: str) -> None:
         field("Content-Type", F.lit("application/http;msgtype=response")),
         field("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"), block)
     # Two line breaks close a record; the text writer puts them after each value.
-    records.select(record).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    (records.select(record).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE)
+     .option("compression", "gzip").text(path))
 
 
 def parse_archive(content: bytes) -> Iterator[tuple[dict[str, str], bytes, bytes]]:
@@ -101,7 +103,7 @@ def read_headers(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch["content"]:
                 rows = []
-                for fields, http, payload in parse_archive(content.as_py()):
+                for fields, http, payload in parse_archive(gzip.decompress(content.as_py())):
                     stated = fields["WARC-Payload-Digest"].removeprefix("sha256:")
                     if fields["WARC-Type"] == "revisit":
                         size, digest = int(re.search(rb"Content-Length: (\d+)", http)[1]), stated
