@@ -27,7 +27,7 @@ COUNTERS, PARTS = 1 << 22, 64
 # Ranges of hashes in the histogram of a set.
 RANGES = 64
 # A shingle in more prefixes than this is first joined by hubs, in so many rounds.
-SMALL_GROUP, HUB_ROUNDS = 32, 6
+SMALL_GROUP, HUB_ROUNDS = 32, 2
 # Bits of the filter for the documents that are compared.
 FILTER_BITS = 1 << 22
 
@@ -210,7 +210,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         if components is not None:
             rows = (shared.join(components.select(F.col("id").alias("node"), "component"), "node", "left")
                     .select(*shared.columns, F.coalesce("component", "node").alias("group")))
-        hub = F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "size", "place", "group")
+        # The original of a group of copies has the fewest rarer shingles, so it comes first.
+        draw = F.col("place") if not turn else F.xxhash64("node", F.lit(turn))
+        hub = F.struct(draw.alias("draw"), "node", "size", "place", "group")
         groups = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min(hub).alias("hub"),
                                              F.min("group").alias("low"), F.max("group").alias("high"))
         apart = groups.where("low != high")
