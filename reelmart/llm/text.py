@@ -51,7 +51,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _power_tables(n: int) -> list[np.ndarray]:
+def power_tables(n: int) -> list[np.ndarray]:
     """Powers of an odd number modulo 2**64 and of its inverse, ``n`` of each."""
     if len(_powers[0]) < n:
         for i, base in enumerate((_ODD, _ODD_INVERSE)):
@@ -61,12 +61,19 @@ def _power_tables(n: int) -> list[np.ndarray]:
     return _powers
 
 
+def running_sums(data: np.ndarray) -> np.ndarray:
+    """Sums of byte values times rising powers. The difference of two, times the
+    inverse power of the first one's place, depends on the bytes between only."""
+    up, _ = power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=sums[1:])
+    return sums
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span, whatever the span's position:
     differences of one running polynomial sum, scaled back by the start."""
-    up, down = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=sums[1:])
+    sums, (_, down) = running_sums(data), power_tables(len(data) + 1)
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
