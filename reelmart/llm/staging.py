@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.session import scratch_path
 
 
+_folders: dict[int, str] = {}
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder name in the shared checkpoint folder. Whatever is written
     there is removed when the application ends."""
@@ -21,5 +24,14 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     the stored rows. Later reads prune columns, need no recomputation and
     survive the loss of any executor."""
     path = new_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[id(stored)] = path
+    return stored
+
+
+def unstage(stored: DataFrame) -> None:
+    """Remove the files behind a result of ``stage`` that nothing reads any more."""
+    sc = stored.sparkSession.sparkContext
+    target = sc._jvm.org.apache.hadoop.fs.Path(_folders.pop(id(stored)))
+    target.getFileSystem(sc._jsc.hadoopConfiguration()).delete(target, True)
