@@ -39,7 +39,15 @@ def int_or_null(text) -> Column:
     """An INT from text that is an optional sign and digits within INT range;
     anything else (spaces, fractions, overflow) is NULL."""
     c = col_of(text)
-    return F.when(c.rlike("^[+-]?[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike("^[+-]?[0-9]+\\z"), c.try_cast("int"))
+
+
+def json_object_text(text) -> Column:
+    """The text if all of it is one JSON object, white space around it aside;
+    NULL for anything else, also for text after an object."""
+    c = col_of(text)
+    whole = F.from_json(F.concat(F.lit('{"v":['), c, F.lit('],"end":1}')), "v array<string>, end int")
+    return F.when(c.rlike("^\\s*\\{") & (whole["end"] == 1) & (F.size(whole["v"]) == 1), c)
 
 
 def decimal_plain_text(value) -> Column:

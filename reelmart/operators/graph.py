@@ -57,6 +57,8 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, rel_erro
         state = stored.select("node", "dangling", F.col("_new").alias("rank"))
         if delta <= stop_at:
             break
+    else:
+        raise RuntimeError(f"ranks did not settle in {max_iter} steps")
     return state.select("node", "rank")
 
 
@@ -88,4 +90,6 @@ def bipartite_components(pairs: DataFrame, left: str, right: str, max_iter: int
         labels = new.select(left, F.col("_new").alias("label"))
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"groups did not settle in {max_iter} rounds")
     return labels

@@ -26,7 +26,7 @@ def genre_tokens(lines: DataFrame, line_col: str = "line") -> DataFrame:
     trailing empty tokens dropped and are otherwise verbatim, so headers,
     titles of lines with an empty genre field and carriage returns count."""
     line = F.col(line_col)
-    return (lines.where(~line.rlike("^,+$"))
+    return (lines.where(~line.rlike("^,+\\z"))
             .select(F.explode(split_drop_trailing(last_field(line, ","), "|")).alias("genre")))
 
 
@@ -121,7 +121,7 @@ def tags_rows(docs: DataFrame) -> DataFrame:
     ts = F.col("ts")
     return parsed.select(int_or_null(F.col("user_id")).alias("userId"),
                          int_or_null(F.col("movie_id")).alias("movieId"), "tag",
-                         F.when(ts.rlike("^[+-]?[0-9]+$"), ts.try_cast("bigint")).alias("timestamp"))
+                         F.when(ts.rlike("^[+-]?[0-9]+\\z"), ts.try_cast("bigint")).alias("timestamp"))
 
 
 def load_tags_table(spark: SparkSession, docs: DataFrame, table: str = "tags", location: str | None = None) -> None:
@@ -152,7 +152,7 @@ def genre_counts_by_year(lines: DataFrame) -> DataFrame:
     """Distinct movies per release year and genre (year from a title ending in
     '(dddd)'; NULL year is its own group)."""
     movies = ml.latest_movies(lines)
-    year = F.regexp_extract(F.rtrim(F.col("title")), "\\((\\d{4})\\)$", 1)
+    year = F.regexp_extract(F.rtrim(F.col("title")), "\\((\\d{4})\\)\\z", 1)
     return (movies.select("movieId", F.when(year != "", year.cast("int")).alias("year"),
                           F.explode("genre_set").alias("genre"))
             .groupBy("year", "genre").agg(F.count(F.lit(1)).alias("movies")))

@@ -18,8 +18,8 @@ from reelmart.functions.text import int_or_null, split_distinct_nonempty
 HEADER = "movieId,title,genres"
 
 # One CSV field: a quoted field with doubled inner quotes, or plain text up to
-# the next comma. Each match starts at the line start or at a comma.
-_CSV_FIELD = '(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# the next comma. Each match starts at a comma, so one is put before the line.
+_CSV_FIELD = ',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def _null_if_marker(c: Column) -> Column:
@@ -50,9 +50,9 @@ def _unquote(field: Column) -> Column:
 def parse_csv(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Read each line as one CSV record after removing one trailing carriage
     return. Empty lines, lines of commas only and the header give no row."""
-    line = F.regexp_replace(F.col(line_col), "\r$", "")
-    keep = (line != "") & ~line.rlike("^,+$") & (line != HEADER)
-    fields = F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
+    line = F.regexp_replace(F.col(line_col), "\r\\z", "")
+    keep = (line != "") & ~line.rlike("^,+\\z") & (line != HEADER)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
     others = [c for c in lines.columns if c != line_col]
     return (lines.where(keep)
             .select(*others, fields.alias("_f"))

@@ -26,7 +26,7 @@ _TOKEN = ("[uUbB]?'[^'\\\\]*+(?:\\\\.[^'\\\\]*+)*+'"
           "|[{}\\[\\]():,]"
           "|\\S")
 
-_NUMBER = "^-?(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][-+]?[0-9]+)?$"
+_NUMBER = "^-?(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][-+]?[0-9]+)?\\z"
 _PLACEHOLDER = "\u0001"
 _QUOTES = ("'", '"')
 _PREFIXES = ("u", "U", "b", "B")

@@ -27,16 +27,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over all cores when the input arrives in fewer
-    splits than there are cores (one gzip file, one Parquet row group).
-
-    Parsing JSON or literals costs far more per row than moving the row, so
-    the extra exchange pays for itself; inputs that already arrive in many
-    splits are left as they are."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def spread_for_parsing(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal the rows out to ``partitions`` tasks before they are parsed, for a
+    caller whose input arrives in few large splits, such as one gzip file. By
+    default rows are parsed where they are read."""
+    return df.repartition(partitions) if partitions else df

@@ -11,14 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.text import decimal_plain_text
+from reelmart.functions.text import decimal_plain_text, json_object_text
 
 # Compact JSON of one typed scalar, as Spark re-serialises a member read as text.
 S_VALUE = '^\\{"S":"[^"\\\\]*+(?:\\\\.[^"\\\\]*+)*+"\\}$'
 N_VALUE = '^\\{"N":"[^"\\\\]*+(?:\\\\.[^"\\\\]*+)*+"\\}$'
 M_VALUE = '^\\{"M":\\{.*\\}\\}$'
+# Typed values in JSON text: a string, an S or N value, and a map whose values are marks.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_SCALAR = rf'\{{\s*"[SN]"\s*:\s*{_STRING}\s*\}}'
+_MEMBER = rf'{_STRING}\s*:\s*#\s*'
+_MAP_OF_MARKS = rf'\{{\s*"M"\s*:\s*\{{\s*(?:{_MEMBER}(?:,\s*{_MEMBER})*+)?\}}\s*\}}'
+_NUMBER_VALUE = r'\{\s*"N"\s*:\s*"((?:[^"\\]|\\.)*+)"\s*\}'
 # Accepted number text: optional minus, digits, optional point with digits.
-_NUMBER_TEXT = "^-?([0-9]+)(\\.[0-9]+)?$"
+_NUMBER_TEXT = "^-?([0-9]+)(\\.[0-9]+)?\\z"
 MAX_INTEGER_DIGITS = 28
 
 DECIMAL = "decimal(38,10)"
@@ -28,7 +34,7 @@ def attributes(item) -> Column:
     """The item's attributes as a map of name to the typed value's JSON text;
     NULL when the item is not a JSON object."""
     c = F.col(item) if isinstance(item, str) else item
-    return F.when(F.ltrim(c).startswith("{"), F.from_json(c, "map<string,string>"))
+    return F.from_json(json_object_text(c), "map<string,string>")
 
 
 def s_text(value: Column) -> Column:
@@ -46,17 +52,13 @@ def m_map(value: Column) -> Column:
     return F.when(value.rlike(M_VALUE), F.from_json(value, "M map<string,string>")["M"])
 
 
-def _scalar_ok(v: Column) -> Column:
-    return v.rlike(S_VALUE) | v.rlike(N_VALUE)
-
-
 def typed_value_ok(v: Column) -> Column:
-    """S or N holding a string, or M holding an object of such values (two
-    levels of maps are checked)."""
-    inner_ok = F.forall(F.map_values(m_map(v)),
-                        lambda x: _scalar_ok(x) | (x.rlike(M_VALUE)
-                                                   & F.forall(F.map_values(m_map(x)), _scalar_ok)))
-    return _scalar_ok(v) | (v.rlike(M_VALUE) & F.coalesce(inner_ok, F.lit(False)))
+    """S or N holding a string, or M holding an object of such values, at any
+    depth. Scalars shrink to a mark, then the maps that hold marks only, from
+    the inside out."""
+    marked = F.regexp_replace(v, _SCALAR, "#")
+    maps = F.sequence(F.lit(1), F.size(F.split(v, '"M"')))
+    return v.startswith("{") & (F.trim(F.aggregate(maps, marked, lambda text, _: F.regexp_replace(text, _MAP_OF_MARKS, "#"))) == "#")
 
 
 def number_text_ok(t: Column) -> Column:
@@ -66,13 +68,8 @@ def number_text_ok(t: Column) -> Column:
 
 
 def all_number_texts(attrs: Column) -> Column:
-    """Every N text of the item, nested maps included."""
-    def texts_of(v):
-        """The N texts of one value and of the values of its map."""
-        nested = F.transform(F.map_values(F.coalesce(m_map(v), F.create_map().cast("map<string,string>"))),
-                             lambda x: F.array(n_text(x)))
-        return F.concat(F.array(n_text(v)), F.flatten(nested))
-    return F.filter(F.flatten(F.transform(F.map_values(attrs), texts_of)), lambda x: x.isNotNull())
+    """Every N text of the item as written, those in maps at any depth included."""
+    return F.flatten(F.transform(F.map_values(attrs), lambda v: F.regexp_extract_all(v, F.lit(_NUMBER_VALUE), F.lit(1))))
 
 
 def import_columns(attrs: Column, declared: dict[str, str]) -> list[Column]:
