@@ -108,15 +108,21 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * score + self.shift, -30, 30)))
 
 
-def _fit_logistic(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray, size: int,
-                  steps: int, rate: float, decay: float) -> tuple[np.ndarray, float]:
-    """Logistic regression on sparse rows by Adam steps over all of them."""
+def _scores(parts: list[tuple], weights: np.ndarray, rows: int) -> np.ndarray:
+    """Weighted sums of sparse rows, given in parts of (rows, columns, values)."""
+    return sum((np.bincount(r, weights[c] * v, minlength=rows) for r, c, v in parts), np.zeros(rows))
+
+
+def _fit_logistic(parts: list[tuple], labels: np.ndarray, used: np.ndarray, size: int, steps: int, rate: float,
+                  decay: float) -> tuple[np.ndarray, float]:
+    """Logistic regression on the ``used`` rows by Adam steps over all of them."""
     weights, moments = np.zeros(size + 1), np.zeros((2, size + 1))
     for step in range(1, steps + 1):
-        score = np.bincount(rows, weights[columns] * values, minlength=len(labels)) + weights[-1]
-        error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - labels) / len(labels)
-        slope = np.append(np.bincount(columns, error[rows] * values, minlength=size), error.sum())
-        slope[:-1] += decay * weights[:-1]
+        score = _scores(parts, weights, len(labels)) + weights[-1]
+        error = used * (1 / (1 + np.exp(-np.clip(score, -30, 30))) - labels) / used.sum()
+        slope = np.append(decay * weights[:-1], error.sum())
+        for rows, columns, values in parts:
+            slope[:-1] += np.bincount(columns, error[rows] * values, minlength=size)
         moments[0] = 0.9 * moments[0] + 0.1 * slope
         moments[1] = 0.99 * moments[1] + 0.01 * slope ** 2
         weights -= rate * (moments[0] / (1 - 0.9 ** step)) / (np.sqrt(moments[1] / (1 - 0.99 ** step)) + 1e-9)
@@ -137,17 +143,13 @@ def fit_model(texts: pa.Array, labels: np.ndarray) -> QualityModel | None:
             rows = keys // FEATURES
             parts.append(((rows + a).astype(np.int32), (keys % FEATURES + kind * FEATURES).astype(np.int32),
                           (counts / (ends - starts)[rows]).astype(np.float32)))
-    rows, columns, values = (np.concatenate(x) for x in zip(*parts))
     held = np.arange(len(labels)) % 5 == 0
-    train = ~held[rows]
-    number = np.cumsum(~held) - 1
-    weights, bias = _fit_logistic(number[rows[train]], columns[train], values[train], labels[~held], 3 * FEATURES,
-                                  steps=60, rate=0.5, decay=1e-6)
+    weights, bias = _fit_logistic(parts, labels, ~held, 3 * FEATURES, steps=60, rate=0.5, decay=1e-6)
     model = QualityModel(weights.reshape(3, FEATURES).astype(np.float32), bias)
     if len(np.unique(labels[held])) == 2:
-        score = (np.bincount(rows, weights[columns] * values, minlength=len(labels)) + bias)[held]
-        slope, model.shift = _fit_logistic(np.arange(len(score)), np.zeros(len(score), np.int64), score, labels[held], 1,
-                                           steps=300, rate=0.05, decay=1e-3)
+        score = _scores(parts, weights, len(labels)) + bias
+        one_feature = [(np.arange(len(score)), np.zeros(len(score), np.int64), score)]
+        slope, model.shift = _fit_logistic(one_feature, labels, held, 1, steps=300, rate=0.05, decay=1e-3)
         model.slope = float(slope[0])
     return model
 
