@@ -8,13 +8,20 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Bytes sent to a Python worker at once, unless the application sets its own
+# limit: batches are held several times over, on both sides.
+BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 PACKAGE = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that their
-    Python workers can import it without an installation."""
+    Python workers can import it without an installation, and keep the batches
+    that they get small."""
     sc = spark.sparkContext
+    if sc.getConf().get(BATCH_LIMIT) is None:
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
     name = f"{os.path.basename(PACKAGE)}.zip"
     if name not in sc._python_includes:
         folder = tempfile.mkdtemp(prefix="package-")

@@ -32,7 +32,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def row_blocks(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, int]]:
+def row_blocks(column: pa.Array, max_bytes: int = 1 << 18) -> Iterator[tuple[int, int]]:
     """Consecutive row ranges of about ``max_bytes`` of text each, one row at
     least, so that work arrays stay small however many rows a batch holds."""
     _, offsets = utf8(column)

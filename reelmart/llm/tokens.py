@@ -28,7 +28,7 @@ def load_encoder(path: str) -> "PieceEncoder":
 class PieceEncoder:
     """Encodes Arrow text columns with the tokenizer stored at ``path``.
 
-    Known pieces lie in an open-addressing table of 64-bit hashes, about 100 MB
+    Known pieces lie in an open-addressing table of 64-bit hashes, about 80 MB
     when full; it then starts anew. Two of its pieces share a hash with a
     probability of about one in ten million."""
 
@@ -37,14 +37,15 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.id_type = np.uint16 if max(self.tokenizer.get_vocab().values()) < 1 << 16 else np.uint32
         self._forget()
 
     def _forget(self) -> None:
         self.known = 0
         self.keys = np.zeros(SLOTS, np.uint64)
         self.entries = np.zeros(SLOTS, np.int32)
-        self.ids = np.zeros(1 << 20, np.uint32)
-        self.ends = np.zeros(1 << 18, np.int64)
+        self.ids = np.zeros(1 << 20, self.id_type)
+        self.ends = np.zeros(1 << 18, np.int32)
 
     def _find(self, hashes: np.ndarray) -> np.ndarray:
         """The entry of each hash, or -1."""
@@ -63,14 +64,14 @@ class PieceEncoder:
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in pieces],
                                                                    add_special_tokens=False)]
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        first, base = self.known, self.ends[self.known]
+        first, base = self.known, int(self.ends[self.known])
         ends = base + np.cumsum(lengths)
         while len(self.ends) < first + len(pieces) + 1:
             self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
         while len(self.ids) < ends[-1]:
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         self.ends[first + 1:first + 1 + len(pieces)] = ends
-        self.ids[base:ends[-1]] = np.fromiter(chain.from_iterable(encoded), np.uint32, int(ends[-1] - base))
+        self.ids[base:ends[-1]] = np.fromiter(chain.from_iterable(encoded), self.id_type, int(ends[-1] - base))
         self.known += len(pieces)
         open_, slot = np.arange(len(hashes)), (hashes & np.uint64(SLOTS - 1)).astype(np.int64)
         while len(open_):
@@ -107,8 +108,8 @@ class PieceEncoder:
             self._learn(fresh_hashes, [text[cuts[i]:cuts[i + 1]] for i in fresh[at].tolist()])
             entry[fresh] = self._find(hashes[fresh])
         first, counts = self.ends[entry], self.ends[entry + 1] - self.ends[entry]
-        done = np.concatenate([[0], np.cumsum(counts)])
-        ids = self.ids[np.repeat(first - done[:-1], counts) + np.arange(done[-1])]
+        done = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+        ids = self.ids[np.repeat(first - done[:-1], counts) + np.arange(done[-1])].astype(np.uint32)
         return ids, np.diff(done[np.searchsorted(cuts, offsets)])
 
 
