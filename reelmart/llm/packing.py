@@ -148,6 +148,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 204
                     yield emit(last=False)
         if len(ids):
             yield emit(last=True)
+        encoder.forget()  # the worker goes on to other work
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, PIECES)
 

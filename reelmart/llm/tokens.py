@@ -38,9 +38,10 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.id_type = np.uint16 if max(self.tokenizer.get_vocab().values()) < 1 << 16 else np.uint32
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop all known pieces and free their memory."""
         self.known = 0
         self.keys = np.zeros(SLOTS, np.uint64)
         self.entries = np.zeros(SLOTS, np.int32)
@@ -101,7 +102,7 @@ class PieceEncoder:
         if len(fresh := np.flatnonzero(entry < 0)):
             fresh_hashes, at = np.unique(hashes[fresh], return_index=True)
             if self.known + len(at) > SLOTS // 2:
-                self._forget()
+                self.forget()
                 fresh_hashes, at = np.unique(hashes, return_index=True)
                 fresh = np.arange(len(hashes))
             text = data.tobytes()
