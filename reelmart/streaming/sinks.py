@@ -65,14 +65,24 @@ class KeyedBatchSink:
         return sorted(int(n.split("=", 1)[1]) for n in _child_folders(spark, self.path)
                       if n.startswith(prefix + "=") and n.split("=", 1)[1].isdigit())
 
+    def _complete(self, spark: SparkSession, name: str) -> str | None:
+        """The path of a folder that was written to its end, which Spark marks
+        with a file; None if the stream stopped while writing it."""
+        path = os.path.join(self.path, name)
+        mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+        return path if mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark) else None
+
     def stored(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        """The newest snapshot (at most ``upto``) and the batches after it."""
-        snaps = [s for s in self._ids(spark, "snapshot") if upto is None or s <= upto]
-        since = snaps[-1] if snaps else -1
+        """The newest complete snapshot and the batches after it. With ``upto``,
+        later batches are left out and only snapshots before it count, so that
+        its own snapshot can be written again from them."""
+        since, paths = -1, []
+        for s in reversed(self._ids(spark, "snapshot")):
+            if (upto is None or s < upto) and (path := self._complete(spark, f"snapshot={s}")):
+                since, paths = s, [path]
+                break
         batches = [b for b in self._ids(spark, "batch") if b > since and (upto is None or b <= upto)]
-        paths = ([os.path.join(self.path, f"snapshot={since}")] if snaps else []) + \
-                [os.path.join(self.path, f"batch={b}") for b in batches]
-        return spark.read.parquet(*paths)
+        return spark.read.parquet(*paths, *filter(None, (self._complete(spark, f"batch={b}") for b in batches)))
 
     def current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         """The current row of every key: the stored row with the largest order."""
@@ -102,10 +112,21 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
 
 
+def fail_on_late_rows(query) -> None:
+    """Stop the query and raise an error if it dropped rows that came after
+    their window had closed; its result would lack them."""
+    late = sum(op.numRowsDroppedByWatermark for p in query.recentProgress for op in p.stateOperators)
+    if late:
+        query.stop()
+        raise RuntimeError(f"{late} rows came later than the watermark allows and were dropped; "
+                           "raise the delay or deliver files in arrival order")
+
+
 def run_available(query_writer) -> None:
     """Start a stream with the available-now trigger and wait until it has
-    processed everything that had arrived."""
+    processed everything that had arrived. Raises an error if the stream failed
+    or dropped late rows."""
     q = query_writer.trigger(availableNow=True).start()
-    q.awaitTermination()
-    if q.exception():
-        raise q.exception()
+    while not q.awaitTermination(2):
+        fail_on_late_rows(q)
+    fail_on_late_rows(q)

@@ -123,3 +123,29 @@ def test_hourly_counts_and_summaries(spark, sf_dir, split_table, tmp_path):
                lambda n: table_stream(spark, ev, n), (out2, ck2))
     assert as_multiset(spark.read.parquet(out2).collect()) == \
         as_multiset(lookups.product_summaries_job(spark, sf_dir).collect())
+
+
+def test_snapshot_cut_short_is_written_again(spark, tmp_path):
+    sink = KeyedBatchSink(str(tmp_path / "out"), ["k"], compact_every=2)
+    for batch in range(3):
+        sink.write_batch(spark.createDataFrame([("a", batch), (f"b{batch}", batch)], "k string, v int"), batch)
+    want = {("a", 2), ("b0", 0), ("b1", 1), ("b2", 2)}
+    # A stop while the snapshot is written leaves a folder without its mark.
+    for name in os.listdir(tmp_path / "out" / "snapshot=2"):
+        os.remove(tmp_path / "out" / "snapshot=2" / name)
+    assert {tuple(r) for r in sink.current(spark).select("k", "v").collect()} == want
+    for _ in range(2):  # replays after a broken and after a complete snapshot
+        sink.write_batch(spark.createDataFrame([("a", 2), ("b2", 2)], "k string, v int"), 2)
+        assert {tuple(r) for r in sink.current(spark).select("k", "v").collect()} == want
+        assert sink.stored(spark).count() == 4
+
+
+def test_rows_behind_the_watermark_raise(spark, tmp_path):
+    folder = tmp_path / "events"
+    for i, day in enumerate(["2024-01-03", "2024-01-02", "2024-01-01"]):
+        rows = spark.sql(f"SELECT 'f' AS function_name, timestamp'{day} 12:00:00' AS received_at")
+        rows.coalesce(1).write.parquet(str(tmp_path / f"slice{i}"))
+    _files(spark, str(tmp_path / "slice*"), str(folder))
+    stream = jobs.start_hourly_lookup_counts(table_stream(spark, str(folder), 1), str(tmp_path / "out"), str(tmp_path / "ck"))
+    with pytest.raises(RuntimeError, match="later than the watermark"):
+        run_available(stream)
