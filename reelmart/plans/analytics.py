@@ -198,7 +198,7 @@ def user_taste_clusters(ratings: DataFrame, lines: DataFrame, k: int = 8, seed:
     indexed = indexer.transform(profile)
     per_user = indexed.groupBy("userId").agg(
         F.map_from_entries(F.collect_list(F.struct(F.col("gidx").cast("int"), F.col("share")))).alias("_m"),
-        F.max_by("genre", "n_ratings").alias("top_genre"),
+        F.min(F.struct(-F.col("n_ratings"), "genre"))["genre"].alias("top_genre"),
         F.count(F.lit(1)).alias("n_genres"))
     dense = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.coalesce(F.col("_m")[i], F.lit(0.0)))
     vectors = per_user.select("userId", "top_genre", "n_genres", array_to_vector(dense).alias("features"))

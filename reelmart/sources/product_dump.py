@@ -176,17 +176,20 @@ def parsable_records(dump: DataFrame, line_col: str = "line", order_col: str = "
 def read_dump_lines(spark: SparkSession, path) -> DataFrame:
     """Read gzip-compressed (or plain) dump files as (line_no, line).
 
-    A gzip file cannot be split, so each file is read by one task in file
-    order; pass a folder or pattern of many files to read them in parallel.
-    ``line_no`` orders files by name, then lines within a file: the file's rank
-    times 2**40 plus the line's position. The file ranking runs over the small
-    table of file names only."""
+    A gzip file cannot be split, so each is read by one task; pass a folder or
+    pattern of many files to read them in parallel. ``line_no`` rises with the
+    file's name, then with the line's place in it, and may have gaps: it is the
+    file's rank times 2**40, plus the first byte of the line's split, plus the
+    line's position there. A split has no more lines than bytes, so numbers of
+    two splits never meet."""
     raw = (spark.read.option("lineSep", "\n").text(path)
            .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("_file"),
+                   F.col("_metadata.file_block_start").alias("_start"),
                    F.monotonically_increasing_id().alias("_mid")))
-    # One task reads a whole gzip file, so ids rise with the line position.
-    first = raw.groupBy("_file").agg(F.min("_mid").alias("_first"))
-    ranked = first.withColumn("_fileno", F.row_number().over(Window.orderBy("_file")) - 1)
-    return (raw.join(F.broadcast(ranked), "_file")
-            .select((F.col("_fileno").cast("long") * F.lit(1 << 40) + (F.col("_mid") - F.col("_first"))).alias("line_no"),
-                    "line"))
+    # One task reads a whole split, so ids rise with the line's position.
+    splits = raw.groupBy("_file", "_start").agg(F.min("_mid").alias("_first"))
+    files = splits.select("_file").distinct().withColumn("_fileno", F.row_number().over(Window.orderBy("_file")) - 1)
+    # A line that begins where a split ends belongs to that split.
+    base = F.col("_fileno").cast("long") * F.lit(1 << 40) + F.col("_start") + (F.col("_start") > 0).cast("long")
+    numbered = splits.join(files, "_file").select("_file", "_start", (base - F.col("_first")).alias("_base"))
+    return raw.join(numbered, ["_file", "_start"]).select((F.col("_base") + F.col("_mid")).alias("line_no"), "line")

@@ -201,3 +201,18 @@ def test_command_line_catalog_jobs(spark, sf_dir, tmp_path):
               os.path.join(sf_dir, "put_requests.parquet"), str(up / "table"), str(up / "quarantine"),
               str(up / "index")])
     assert spark.read.parquet(str(up / "table")).count() == keyed_tables.catalog_upsert_job(spark, sf_dir).count()
+
+
+def test_line_numbers_of_split_files(spark, tmp_path):
+    want = [f"{name}{i}" if i % 3 else "" for name in "ab" for i in range(4000)]
+    for k, name in enumerate("ab"):
+        (tmp_path / f"{name}.txt").write_text("\n".join(want[4000 * k:4000 * (k + 1)]) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    try:
+        rows = catalog.pd_src.read_dump_lines(spark, str(tmp_path / "*.txt")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    rows.sort(key=lambda r: r.line_no)
+    assert len({r.line_no for r in rows}) == len(want)
+    assert [r.line for r in rows] == want
