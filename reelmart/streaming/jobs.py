@@ -113,7 +113,7 @@ def start_catalog_upsert(puts: DataFrame, sink: KeyedBatchSink, quarantine: str,
             (classified.where(F.col("reason").isNotNull())
              .select("request_id", "table_name", "reason", "item")
              .write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={batch_id}")))
-            valid = keyed_tables.valid_puts(batch, keyed_tables.SHOP, keyed_tables.SHOP_DECLARED)
+            valid = keyed_tables.typed_puts(classified, keyed_tables.SHOP, keyed_tables.SHOP_DECLARED)
             latest = keyed_tables.latest_per_key(valid, ["asin"], "request_id",
                                                  catalog_plan.CATALOG_COLUMNS[1:] + ["extra"])
             sink.write_batch(latest, batch_id)
