@@ -204,7 +204,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     histograms = sets.join(nodes.select("node"), F.col("doc_id") == F.col("node"), "left_semi").select(
         F.col("doc_id").alias("node"), "histogram").dropDuplicates(["node"])
 
-    contents = components = links = checked = None
+    contents = components = checked = None
     for turn in range(HUB_ROUNDS + 1):
         rows = shared.withColumn("group", F.col("node"))
         if components is not None:
@@ -243,7 +243,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
             contents = stage(sets_of(docs, ends).dropDuplicates(["node"]), "shingle-contents")
         matches = stage(_both(pairs, contents, "shingles").where(sets_match("_a", "_b")).select("a", "b"), "links")
         checked = pairs if checked is None else checked.union(pairs)
-        links = matches if links is None else links.union(matches)
+        # Groups found before stand for their links.
+        links = matches if components is None else matches.union(components)
         components = stage(connected_components(links), "components")
     group = nodes.join(components, F.col("node") == F.col("id"), "left").select(
         *key, F.coalesce("component", "node").alias("component_id"))

@@ -13,6 +13,7 @@ import pytest
 
 from reelmart.llm import (embedding_dedup, line_dedup, mixing, ngram_join, packing, quality, suffix_dedup, token_files,
                           url_rules, warc)
+from reelmart.llm.components import connected_components
 from reelmart.llm.cuckoo import CuckooFilter
 from reelmart.llm.suffix_array import permuted_common_prefixes, suffix_array
 from reelmart.llm.tables import ship_package
@@ -180,6 +181,17 @@ def test_similar_documents(docs, empty):
     assert ngram_join.similar_documents(empty).count() == 0
 
 
+def test_connected_components(spark):
+    """A path in mixed order, a star, a ring, repeated edges and a loop."""
+    path = random.Random(5).sample(range(100, 140), 40)
+    edges = [*zip(path, path[1:]), (1, 5), (1, 6), (7, 1), (20, 21), (21, 22), (22, 20), (20, 21), (50, 50)]
+    found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert len(found) == 40 + 4 + 3
+    assert {r.id: r.component for r in found} == {
+        **dict.fromkeys(path, 100), **dict.fromkeys([1, 5, 6, 7], 1), **dict.fromkeys([20, 21, 22], 20)}
+    assert not connected_components(spark.createDataFrame([], "a long, b long")).collect()
+
+
 def test_quality_measures(docs):
     for r in quality.judge_quality(docs, None).select("text", "quality.*").collect():
         words = WORD.findall(r.text or "")
