@@ -19,7 +19,7 @@ from reelmart.sources.tables import spread_for_parsing
 # Tokens of a Python literal: quoted strings (with an optional prefix), numbers,
 # the three keywords, punctuation, and any other single character (invalid).
 # String bodies use possessive loops, so long strings need no regex recursion.
-_TOKEN = ("[uUbB]?'[^'\\\\]*+(?:\\\\.[^'\\\\]*+)*+'"
+_TOKEN = ("(?s)[uUbB]?'[^'\\\\]*+(?:\\\\.[^'\\\\]*+)*+'"
           '|[uUbB]?"[^"\\\\]*+(?:\\\\.[^"\\\\]*+)*+"'
           "|-?(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
           "|None|True|False"
@@ -27,10 +27,19 @@ _TOKEN = ("[uUbB]?'[^'\\\\]*+(?:\\\\.[^'\\\\]*+)*+'"
           "|\\S")
 
 _NUMBER = "^-?(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][-+]?[0-9]+)?\\z"
-_PLACEHOLDER = "\u0001"
 _QUOTES = ("'", '"')
 _PREFIXES = ("u", "U", "b", "B")
 
+# Parts of a string's body: an escape, a character that JSON must escape, or a
+# run of others. An octal escape has one to three digits.
+_PART = ("\\\\(?:x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8}|[0-7]{1,3}|[^\\x00-\\x1f])"
+         '|[\\x00-\\x1f"]'
+         '|[^\\\\\\x00-\\x1f"]+'
+         "|\\\\")
+_NOT_PLAIN = '[\\\\\\x00-\\x1f"]'
+# What no JSON text holds: marks a line as unparsable.
+_INVALID = "\u0000"
+
 
 def _string_body(t: Column) -> tuple[Column, Column]:
     """(is_string, body) of a token: a quoted string, maybe with a prefix."""
@@ -42,13 +51,38 @@ def _string_body(t: Column) -> tuple[Column, Column]:
     return is_string, body
 
 
+def _json_character(code: Column) -> Column:
+    """The JSON escape of a code point: two of them beyond the first 65,536."""
+    def unit(n: Column) -> Column:
+        return F.concat(F.lit("\\u"), F.lpad(F.hex(n), 4, "0"))
+
+    high = F.shiftright(code, 10) + 0xD7C0
+    return (F.when(code < 0x10000, unit(code))
+            .when(code < 0x110000, F.concat(unit(high), unit(code.bitwiseAND(F.lit(0x3FF)) + 0xDC00))))
+
+
+def _part_to_json(p: Column) -> Column:
+    """One part of a string's body as JSON, or NULL if no literal may hold it."""
+    kind = F.substring(p, 2, 1)
+    hexadecimal = F.conv(F.substring(p, 3, 8), 16, 10).cast("long")
+    octal = F.conv(F.substring(p, 2, 3), 8, 10).cast("long")
+    return (F.when(p == '"', F.lit('\\"'))
+            .when(p.isin("\r", "\u0000"), F.lit(None))
+            .when(p < " ", _json_character(F.ascii(p).cast("long")))
+            .when(~p.startswith("\\"), p)
+            .when(kind.isin("x", "u", "U"), F.when(F.length(p) > 2, _json_character(hexadecimal)))
+            .when(kind.between("0", "7"), _json_character(octal))
+            .when(kind.isin("n", "t", "r", "b", "f", "\\", '"'), p)
+            .when(kind == "'", kind)
+            .when(kind == "a", F.lit("\\u0007"))
+            .when(kind == "v", F.lit("\\u000b"))
+            .when(kind != "N", F.concat(F.lit("\\\\"), kind)))
+
+
 def _escape_body(body: Column) -> Column:
-    """Python string escapes to JSON escapes (slow path, rare)."""
-    b = F.replace(body, F.lit("\\\\"), F.lit(_PLACEHOLDER))          # escaped backslash
-    b = F.replace(b, F.lit("\\'"), F.lit("'"))                        # \' is a plain quote
-    b = F.regexp_replace(b, '(?<!\\\\)"', '\\\\"')                    # bare " needs escaping
-    b = F.regexp_replace(b, "\\\\x([0-9a-fA-F]{2})", "\\\\u00$1")     # \xNN -> \u00NN
-    return F.replace(b, F.lit(_PLACEHOLDER), F.lit("\\\\"))
+    """A string's body with Python's escapes turned into JSON's (slow path, rare)."""
+    parts = F.regexp_extract_all(body, F.lit(_PART), 0)
+    return F.array_join(F.transform(parts, lambda p: F.coalesce(_part_to_json(p), F.lit(_INVALID))), "")
 
 
 def _number_token_to_json(t: Column) -> Column:
@@ -58,12 +92,10 @@ def _number_token_to_json(t: Column) -> Column:
 
 def _token_to_json(t: Column) -> Column:
     """One token as JSON text, or NULL for a token no literal may hold.
-    Punctuation and plain strings (no backslash, no double quote) take the
-    cheap branches."""
+    Punctuation and plain strings take the cheap branches."""
     is_string, body = _string_body(t)
-    plain = ~body.contains("\\") & ~body.contains('"')
     return (F.when(t.isin("{", "}", "[", "]", ":", ","), t)
-            .when(is_string & plain, F.concat(F.lit('"'), body, F.lit('"')))
+            .when(is_string & ~body.rlike(_NOT_PLAIN), F.concat(F.lit('"'), body, F.lit('"')))
             .when(is_string, F.concat(F.lit('"'), _escape_body(body), F.lit('"')))
             .when(t == "None", F.lit("null"))
             .when(t == "True", F.lit("true"))
@@ -73,20 +105,24 @@ def _token_to_json(t: Column) -> Column:
             .when(t.rlike(_NUMBER), _number_token_to_json(t)))
 
 
-# A comma before a closing bracket, outside JSON strings; strings are matched
-# first and put back unchanged.
-_TRAILING_COMMA = '("[^"\\\\]*+(?:\\\\.[^"\\\\]*+)*+")|,(\\s*[\\]}])'
-
-
 def python_literal_to_json(line) -> Column:
-    """JSON text of a Python literal. A token that is not part of a literal
-    becomes a control character, so the JSON parse rejects the line. Trailing
-    commas before ``]``/``}`` are dropped, as Python allows them and JSON does
-    not. Each line is tokenized once, in one pass."""
+    """JSON text of a Python literal, one token a line. A token that is not part
+    of a literal becomes a control character, so the JSON parse rejects it.
+
+    No JSON string holds a raw line break, so what Python allows and JSON does
+    not is found by the breaks between tokens: strings side by side are one,
+    a comma may stand before a closing bracket, and keys may be numbers or
+    keywords (their text becomes the key). Names of characters (``\\N{...}``)
+    are not supported. Each line is tokenized once, in one pass."""
     c = F.col(line) if isinstance(line, str) else line
     tokens = F.transform(F.regexp_extract_all(c, F.lit(_TOKEN), 0),
-                         lambda t: F.coalesce(_token_to_json(t), F.lit("\u0000")))
-    return F.regexp_replace(F.array_join(tokens, " "), _TRAILING_COMMA, "$1$2")
+                         lambda t: F.coalesce(_token_to_json(t), F.lit(_INVALID)))
+    js = F.replace(F.array_join(tokens, "\n"), F.lit('"\n"'), F.lit(""))
+    for bracket in "[{":
+        js = F.replace(js, F.lit(f"{bracket}\n,"), F.lit(_INVALID))
+    for bracket in "]}":
+        js = F.replace(js, F.lit(f",\n{bracket}"), F.lit(bracket))
+    return F.regexp_replace(js, '\n([^"\n{}\\[\\],:]+)\n:', '\n"$1"\n:')
 
 
 def _is_type(v: Column, path: str, prefix: str) -> Column:
@@ -102,7 +138,10 @@ _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "
 
 
 def parse_dump_lines(dump: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``rec``, the record as a variant, NULL for unparsable lines."""
+    """Add ``rec``, the record as a variant, NULL for unparsable lines. Of a key
+    given twice the last value counts, as in Python; Spark's parser does the same
+    once the session allows it, which this sets."""
+    dump.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     dump = spread_for_parsing(dump)
     with_js = dump.withColumn("_js", python_literal_to_json(F.col(line_col)))
     rec = F.when(F.col("_js").startswith("{"), F.try_parse_json(F.col("_js")))

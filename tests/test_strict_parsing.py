@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.text import int_or_null, json_object_text
 from reelmart.operators.graph import bipartite_components
 from reelmart.sources.movie_lines import parse_csv
+from reelmart.sources.product_dump import parse_dump_lines
 from reelmart.sources.typed_items import all_number_texts, attributes, number_text_ok, typed_value_ok
 
 
@@ -47,3 +48,29 @@ def test_unfinished_groups_raise(spark):
     chain = spark.createDataFrame([(i, j) for i in range(30) for j in (i, i + 1)], "l int, r int")
     with pytest.raises(RuntimeError):
         bipartite_components(chain, "l", "r", max_iter=1)
+
+
+# Invented titles, as written in a dump line and as read.
+LITERALS = [
+    (r"'a	b'", "a\tb"),
+    (r"'\U0001f600 \u00e9 \xe9'", "\U0001f600 \u00e9 \u00e9"),
+    (r"'x\0y\a\v\1012'", "x\0y\a\vA2"),
+    (r''''one' u' two' "'s"''', "one two's"),
+    (r"'a\\\\n \d \/ \" \' \n'", "a\\\\n \\d \\/ \" ' \n"),
+    (r"' ' ' '", "  "),
+    (r"'old', 'title': 'new'", "new"),
+    (r"'t', 7: 'x', -1.5: [1,], None: {'a': 1,}, True: ()", "t"),
+    ("'tab after \\\t'", "tab after \\\t"),
+    (r"'cut \x4'", None),
+    (r"'t', 'l': [,]", None),
+    (r"'t', 'l': [1,,]", None),
+    (r"'t', 'l': 'a' 5", None),
+]
+
+
+def test_python_literals(spark):
+    rows = [(i, f"{{'title': {text}}}") for i, (text, _) in enumerate(LITERALS)]
+    parsed = parse_dump_lines(spark.createDataFrame(rows, "line_no int, line string"))
+    found = {r.line_no: r.title for r in parsed.select(
+        "line_no", F.try_variant_get("rec", "$.title", "string").alias("title")).collect()}
+    assert found == {i: title for i, (_, title) in enumerate(LITERALS)}
