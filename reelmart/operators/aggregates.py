@@ -67,7 +67,7 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
     return df.withColumn(pos, F.row_number().over(w)).where(F.col(pos) <= k)
 
 
-def with_position(df: DataFrame, order: list[Column], pos: str = "pos") -> DataFrame:
+def with_position(df: DataFrame, order: list[Column], pos: str = "pos", kind: str = "int") -> DataFrame:
     """Add the 1-based position of every row in a total order, without moving
     all rows to one task.
 
@@ -89,7 +89,7 @@ def with_position(df: DataFrame, order: list[Column], pos: str = "pos") -> DataF
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))
     out = laid.join(F.broadcast(offsets), "_pid")
     cols = [c for c in df.columns]
-    return out.select(*cols, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_idx") + 1).cast("int").alias(pos))
+    return out.select(*cols, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_idx") + 1).cast(kind).alias(pos))
 
 
 def counts_ranked(df: DataFrame, key: str, count_name: str) -> DataFrame:

@@ -3,11 +3,11 @@ referential checks and data-quality reports over the rating rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.sources.movie_lines import latest_movies
-from reelmart.sources.tables import MOVIE_LINES, USER_RATINGS, read_table
+from reelmart.sources.tables import MOVIE_LINES, USER_RATINGS, USER_TAGS, read_table
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
@@ -97,6 +97,47 @@ def duplicate_rating_rows(ratings: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2))
 
 
+def staff_movie_reviews(tags: DataFrame, ratings: DataFrame, before_user: int = 100) -> DataFrame:
+    """What the users with an id below ``before_user`` say of each movie: their
+    tags, current ratings and number. Both tables are typed, so the condition on
+    ``userId`` reaches their scans."""
+    early = F.col("userId") < before_user
+    tagged = tags.where(early & F.col("tag").isNotNull()).select(F.col("movieId").cast("long"), "userId", "tag")
+    rated = latest_ratings(ratings.where(early)).select(F.col("movieId").cast("long"), "userId", "rating")
+    return (tagged.unionByName(rated, allowMissingColumns=True).groupBy("movieId")
+            .agg(F.sort_array(F.collect_set("tag")).alias("tags"), F.count("rating").alias("n_ratings"),
+                 F.avg("rating").alias("mean_rating"), F.count_distinct("userId").alias("n_users")))
+
+
+LAST_SECOND = 253402300799  # of the year 9999
+
+
+def rater_retention_by_month(ratings: DataFrame) -> DataFrame:
+    """Of the users who first rated in a month, how many rated in each later one.
+
+    Months are UTC calendar months; rows without a known time don't count. Rows
+    shrink to one for each user and month before a user's first month is found."""
+    known = ratings.where(F.col("timestamp").between(1, LAST_SECOND) & F.col("userId").isNotNull())
+    day = F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int"))
+    active = known.select("userId", F.trunc(day, "month").alias("month")).distinct()
+    cohort = F.min("month").over(Window.partitionBy("userId"))
+    later = F.months_between("month", "cohort").cast("int")
+    counts = (active.withColumn("cohort", cohort).groupBy("cohort", later.alias("months_later"))
+              .agg(F.count(F.lit(1)).alias("users")))
+    size = F.max(F.when(F.col("months_later") == 0, F.col("users"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("cohort_size", size).withColumn("share", F.col("users") / F.col("cohort_size"))
+
+
+def staff_movie_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags and ratings of the early users per movie. Reads the tables of ``data_dir``."""
+    return staff_movie_reviews(read_table(spark, data_dir, USER_TAGS), read_table(spark, data_dir, USER_RATINGS))
+
+
+def rater_retention_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly retention of raters. Reads the tables of ``data_dir``."""
+    return rater_retention_by_month(read_table(spark, data_dir, USER_RATINGS))
+
+
 def latest_rating_per_user_movie_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current rating per (userId, movieId): among rows with a rating and a timestamp, the one with
     the largest timestamp, then the largest rating. Reads the tables of ``data_dir``."""
@@ -207,3 +248,24 @@ DUPLICATE_RATING_ROWS_SQL = """
 SELECT userId, movieId, rating, timestamp, count(*) AS copies
 FROM user_ratings GROUP BY ALL HAVING count(*) >= 2
 """
+
+STAFF_MOVIE_REVIEWS_SQL = f"""
+WITH said AS (
+  SELECT movieId, userId, tag, NULL::DOUBLE AS rating FROM user_tags WHERE userId < 100 AND tag IS NOT NULL
+  UNION ALL
+  SELECT movieId, userId, NULL, rating FROM ({LATEST_RATING_PER_USER_MOVIE_SQL}) WHERE userId < 100)
+SELECT movieId, coalesce(list_sort(list(DISTINCT tag) FILTER (tag IS NOT NULL)), []) AS tags,
+       count(rating) AS n_ratings, avg(rating) AS mean_rating, count(DISTINCT userId) AS n_users
+FROM said GROUP BY movieId
+"""
+
+RATER_RETENTION_BY_MONTH_SQL = """
+WITH active AS (
+  SELECT DISTINCT userId, date_trunc('month', make_timestamp(timestamp * 1000000))::DATE AS month
+  FROM user_ratings WHERE timestamp BETWEEN 1 AND 253402300799 AND userId IS NOT NULL),
+firsts AS (SELECT userId, min(month) AS cohort FROM active GROUP BY userId),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM firsts GROUP BY cohort)
+SELECT cohort, date_diff('month', cohort, month)::INT AS months_later, count(*) AS users, cohort_size,
+       count(*) / cohort_size AS share
+FROM active JOIN firsts USING (userId) JOIN sizes USING (cohort) GROUP BY cohort, months_later, cohort_size
+"""

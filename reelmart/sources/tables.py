@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 # The raw tables the jobs consume, by name.
 MOVIE_LINES = "movie_lines"
 USER_RATINGS = "user_ratings"
+USER_TAGS = "user_tags"
 TAG_DOCS = "tag_docs"
 PRODUCT_DUMP = "product_dump"
 CATALOG_ITEMS = "catalog_items"

@@ -8,7 +8,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 from reelmart.session import build_session
 
-TABLES = ["movie_lines", "user_ratings", "tag_docs", "product_dump", "catalog_items", "put_requests",
+TABLES = ["movie_lines", "user_ratings", "user_tags", "tag_docs", "product_dump", "catalog_items", "put_requests",
           "lookup_events"]
 
 
