@@ -17,9 +17,9 @@ from reelmart.sources import tag_docs as td
 from reelmart.sources.tables import (CATALOG_ITEMS, MOVIE_LINES, PRODUCT_DUMP, TAG_DOCS, USER_RATINGS,
                                      read_table)
 
-# HyperLogLog++ relative standard deviation when the sketch is chosen: 1%, so a
-# 5% error bound is more than five standard deviations.
-DISTINCT_RSD = 0.01
+# 2**14 registers give a standard error of 0.8%, so a 5% error bound is about six
+# standard deviations.
+SKETCH_BITS = 14
 # Quantile sketch accuracy: rank error at most n / 1000.
 QUANTILE_ACCURACY = 1000
 HEAVY_HITTER_SHARE = 0.01
@@ -29,32 +29,25 @@ AUDIT_SEED = 20240101
 
 # ------------------------------------------------------------------- sketches
 
-def distinct_per_key(df: DataFrame, key: str, value: str, name: str, sketch: bool = False) -> DataFrame:
-    """Distinct ``value`` per ``key`` as a double.
+def distinct_per_key(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Estimated number of distinct ``value`` per ``key`` as a double, from one
+    HyperLogLog sketch a key. A sketch is small while it has few values and has a
+    fixed size beyond; sketches combine before the shuffle, so a hot key costs no
+    more than others."""
+    sketch = F.hll_sketch_agg(value, SKETCH_BITS)
+    return df.groupBy(key).agg(F.hll_sketch_estimate(sketch).cast("double").alias(name))
 
-    By default the (key, value) pairs are deduplicated and counted: exact,
-    with memory bounded per task, and a hot key is spread over reducers by its
-    pairs. With ``sketch`` a HyperLogLog++ per key is used instead (fixed
-    2**14 registers, 1% standard error), which pays off only for few keys with
-    very many distinct values: its registers cost about 12 KB per key in every
-    task."""
-    if sketch:
-        agg = F.approx_count_distinct(value, DISTINCT_RSD)
-    else:
-        agg = F.count_distinct(value)
-    return df.groupBy(key).agg(agg.cast("double").alias(name))
 
-
-def approx_distinct_taggers_per_tag(docs: DataFrame, sketch: bool = False) -> DataFrame:
+def approx_distinct_taggers_per_tag(docs: DataFrame) -> DataFrame:
     """Distinct users (userId text) per tag, within 5% and in bounded memory."""
     parsed = td.parse_tag_docs(docs.select("doc")).where(F.col("tag").isNotNull() & F.col("user_id").isNotNull())
-    return distinct_per_key(parsed, "tag", "user_id", "approx_users", sketch)
+    return distinct_per_key(parsed, "tag", "user_id", "approx_users")
 
 
-def approx_distinct_raters_per_movie(ratings: DataFrame, sketch: bool = False) -> DataFrame:
+def approx_distinct_raters_per_movie(ratings: DataFrame) -> DataFrame:
     """Distinct users per movie, within 5% and in bounded memory even for the
     hot movie."""
-    return distinct_per_key(ratings, "movieId", "userId", "approx_users", sketch)
+    return distinct_per_key(ratings, "movieId", "userId", "approx_users")
 
 
 def approx_rating_quantiles(ratings: DataFrame) -> DataFrame:

@@ -22,10 +22,6 @@ def test_distinct_sketches_within_five_percent(spark, sf_dir):
     exact_t = {x.tag: x.n for x in p.groupBy("tag").agg(F.count_distinct("user_id").alias("n")).collect()}
     got_t = {x.tag: x.approx_users for x in analytics.approx_distinct_taggers_per_tag(docs).collect()}
     assert set(got_t) == set(exact_t) and all(abs(got_t[k] - v) <= 0.05 * v for k, v in exact_t.items())
-    for job, truth in ((lambda: analytics.approx_distinct_raters_per_movie(r, sketch=True), exact),
-                       (lambda: analytics.approx_distinct_taggers_per_tag(docs, sketch=True), exact_t)):
-        est = {x[0]: x.approx_users for x in job().collect()}
-        assert set(est) == set(truth) and all(abs(est[k] - v) <= 0.05 * v for k, v in truth.items())
 
 
 def test_quantiles_rank_error(spark, sf_dir):
