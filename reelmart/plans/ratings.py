@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelmart.sources.documents import write_documents
 from reelmart.sources.movie_lines import latest_movies
 from reelmart.sources.tables import MOVIE_LINES, USER_RATINGS, USER_TAGS, read_table
 
@@ -109,6 +110,31 @@ def staff_movie_reviews(tags: DataFrame, ratings: DataFrame, before_user: int =
                  F.avg("rating").alias("mean_rating"), F.count_distinct("userId").alias("n_users")))
 
 
+def movie_documents(lines: DataFrame, ratings: DataFrame, tags: DataFrame) -> DataFrame:
+    """One document per listed movie: title, genres, current ratings and tags.
+    Ratings and tags shrink to one row a movie before they are joined."""
+    rated = latest_ratings(ratings).groupBy("movieId").agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating"))
+    tagged = tags.where(F.col("tag").isNotNull()).groupBy("movieId").agg(
+        F.sort_array(F.collect_set("tag")).alias("tags"), F.count_distinct("userId").alias("n_taggers"))
+    movies = latest_movies(lines).select("movieId", "title", F.sort_array("genre_set").alias("genres"))
+    none = F.array().cast("array<string>")
+    return (movies.join(rated, "movieId", "left").join(tagged, "movieId", "left")
+            .select(movies["movieId"], "title", "genres", F.coalesce("n_ratings", F.lit(0)).alias("n_ratings"),
+                    "mean_rating", F.coalesce("tags", none).alias("tags"),
+                    F.coalesce("n_taggers", F.lit(0)).alias("n_taggers")))
+
+
+def run_movie_documents(spark: SparkSession, data_dir: str, target: str, fmt: str = "json") -> None:
+    """Write the movie documents to a new collection, the movieId as ``_id``."""
+    write_documents(movie_documents_job(spark, data_dir), "movieId", target, fmt)
+
+
+def movie_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One document per listed movie. Reads the tables of ``data_dir``."""
+    return movie_documents(*(read_table(spark, data_dir, t) for t in (MOVIE_LINES, USER_RATINGS, USER_TAGS)))
+
+
 LAST_SECOND = 253402300799  # of the year 9999
 
 
@@ -259,6 +285,15 @@ SELECT movieId, coalesce(list_sort(list(DISTINCT tag) FILTER (tag IS NOT NULL)),
 FROM said GROUP BY movieId
 """
 
+MOVIE_DOCUMENTS_SQL = _with_movies("""
+SELECT m.movieId, m.title, list_sort(m.genre_set) AS genres, coalesce(n_ratings, 0) AS n_ratings, mean_rating,
+       coalesce(tags, []) AS tags, coalesce(n_taggers, 0) AS n_taggers
+FROM {MOVIES} m
+LEFT JOIN (SELECT movieId, count(*) AS n_ratings, avg(rating) AS mean_rating FROM {LATEST} GROUP BY movieId) USING (movieId)
+LEFT JOIN (SELECT movieId, list_sort(list(DISTINCT tag)) AS tags, count(DISTINCT userId) AS n_taggers
+           FROM user_tags WHERE tag IS NOT NULL GROUP BY movieId) USING (movieId)
+""")
+
 RATER_RETENTION_BY_MONTH_SQL = """
 WITH active AS (
   SELECT DISTINCT userId, date_trunc('month', make_timestamp(timestamp * 1000000))::DATE AS month
