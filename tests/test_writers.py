@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmart.operators.keyed import KeySpec, create_keyed_table
-from reelmart.plans import catalog, keyed_tables, movies, tags
+from reelmart.plans import catalog, keyed_tables, movies, ratings, tags
 from reelmart.sources.text_io import read_key_value_text
 
 
@@ -216,3 +216,10 @@ def test_line_numbers_of_split_files(spark, tmp_path):
     rows.sort(key=lambda r: r.line_no)
     assert len({r.line_no for r in rows}) == len(want)
     assert [r.line for r in rows] == want
+
+
+def test_movie_documents_are_keyed_by_movie(spark, sf_dir, tmp_path):
+    out = str(tmp_path / "movies")
+    ratings.run_movie_documents(spark, sf_dir, out)
+    written = {r._id: r.title for r in spark.read.json(out).collect()}
+    assert written == {r.movieId: r.title for r in ratings.movie_documents_job(spark, sf_dir).collect()}
