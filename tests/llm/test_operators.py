@@ -93,7 +93,7 @@ def test_suffix_arrays():
                 assert min(63, shared[b]) == min(63, len(same))
 
 
-def test_repeated_passages(docs, empty):
+def check_repeats(docs):
     rows = [(i, t.encode()) for i, t in texts_of(docs)]
     held = Counter(t[k:k + 200] for _, t in rows for k in range(len(t) - 199))
     want = []
@@ -107,9 +107,31 @@ def test_repeated_passages(docs, empty):
     assert any(w[2] for w in want)
     assert rows_of(suffix_dedup.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept")) == sorted(
         map(repr, want))
+
+
+def test_repeated_passages(docs, empty):
+    check_repeats(docs)
     assert suffix_dedup.remove_repeats(empty).count() == 0
 
 
+def test_passage_that_many_texts_share(spark, docs, monkeypatch):
+    """Its edges differ from text to text, yet no suffix array gets all of them."""
+    draw = random.Random(8)
+    own = ["".join(draw.choices("abcd ", k=300)) for _ in range(600)]
+    passage = "".join(draw.choices("abcdefgh ", k=500))
+    shared = spark.createDataFrame([(i, own[2 * i] + passage + own[2 * i + 1]) for i in range(300)], "doc_id long, text string")
+    compare, most = suffix_dedup._repeats_in_shard, 60_000
+
+    def compare_few(pieces):
+        size = sum(map(len, pieces["piece"].to_pylist()))
+        assert size <= most, f"{size} bytes in one suffix array"
+        return compare(pieces)
+
+    monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 20_000)
+    monkeypatch.setattr(suffix_dedup, "_repeats_in_shard", compare_few)
+    check_repeats(shared)
+
+
 def cleaned(docs, index):
     return rows_of(line_dedup.drop_repeated_lines(docs, index).select("doc_id", "text", "n_lines", "n_dropped"))
 
