@@ -13,7 +13,8 @@ MAX_ROUNDS = 1000
 class CuckooFilter:
     """Holds a 16-bit fingerprint of each key in one of two buckets. A key that
     was added is always found; another one is found by mistake about once in
-    10,000 times. Keys are 64-bit hashes, each added once."""
+    10,000 times. Keys are 64-bit hashes, each added once; two that look the same
+    here take a slot each."""
 
     def __init__(self, table: np.ndarray):
         self.table = table

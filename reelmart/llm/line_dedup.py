@@ -4,8 +4,10 @@ shrinks.
 An index holds a reference for every long line of every document and, for each
 distinct line, the number of documents that hold it. Cuckoo filters, one for
 each shard of lines, say which lines of new documents the index can't know yet:
-those are added without a look at the stored counts. Removing documents takes
-their references away again, so the index is then as if it never held them."""
+those are added without a look at the stored counts. A filter holds every line
+that has a count, once, also one that it took for known by mistake. Removing
+documents takes their references away again, so the index is then as if it never
+held them."""
 
 from __future__ import annotations
 
@@ -27,8 +29,7 @@ KEY = ["high", "low"]
 LINES_PER_SHARD = 100_000
 LEAST_SHARDS, LEAST_LINES = 64, 1000
 
-COUNTS = "shard long, high long, low long, n_docs long, last_doc long, known boolean, filter binary"
-PASSED = ["shard", *KEY, "n_docs", "last_doc", "known", "filter"]
+COUNTS = ["shard", *KEY, "n_docs", "last_doc"]
 
 
 @dataclass
@@ -86,19 +87,26 @@ def _count(references: DataFrame, shards: int) -> DataFrame:
 
 
 def _pass_filters(counts: DataFrame, filters: DataFrame) -> DataFrame:
-    """Mark the lines that a filter may know, add the others to it, and return
-    both the lines and the new filters. A shard's lines are distinct, so its
-    size doesn't depend on how often one is repeated."""
-    def probe(key: tuple, lines: pa.Table, stored: pa.Table) -> pa.Table:
-        hashes = _hashes(lines)
+    """Mark the lines that a filter may know. A shard's lines are distinct, so
+    its size doesn't depend on how often one is repeated."""
+    def probe(lines: pa.Table, stored: pa.Table) -> pa.Table:
+        known = _filter(stored).contains(_hashes(lines)) if len(stored) else np.zeros(len(lines), bool)
+        return lines.append_column("known", pa.array(known))
+
+    return counts.select(COUNTS).groupBy("shard").cogroup(filters.groupBy("shard")).applyInArrow(
+        probe, "shard long, high long, low long, n_docs long, last_doc long, known boolean")
+
+
+def _add_to_filters(lines: DataFrame, filters: DataFrame) -> DataFrame:
+    """Add lines to the filters of their shards; a shard without one gets a new
+    one with room for more."""
+    def add(key: tuple, lines: pa.Table, stored: pa.Table) -> pa.Table:
         table = _filter(stored) if len(stored) else CuckooFilter.sized(4 * max(len(lines), LEAST_LINES))
-        known = table.contains(hashes)
-        # Two new lines with one hash in the filter are one key there.
-        table.add(np.unique(hashes[~known]))
-        lines = lines.append_column("known", pa.array(known))
-        return pa.concat_tables([lines, _filter_row(key, table)], promote_options="default").select(PASSED)
+        table.add(_hashes(lines))
+        return _filter_row(key, table)
 
-    return counts.groupBy("shard").cogroup(filters.groupBy("shard")).applyInArrow(probe, COUNTS)
+    return stage(lines.select("shard", "low").groupBy("shard").cogroup(filters.groupBy("shard"))
+                 .applyInArrow(add, "shard long, filter binary"), "line-filters")
 
 
 def insert_documents(index: LineIndex | None, docs: DataFrame, min_chars: int = 40) -> LineIndex:
@@ -106,25 +114,23 @@ def insert_documents(index: LineIndex | None, docs: DataFrame, min_chars: int =
     index of None is empty. Rows repeated under one id are one document, and so
     are all without an id."""
     references = stage(line_references(docs, min_chars), "line-references")
-    spark = docs.sparkSession
-    if index is None:
-        shards = max(LEAST_SHARDS, -(-references.count() // LINES_PER_SHARD))
-        filters = spark.createDataFrame([], "shard long, filter binary")
-    else:
-        shards, filters = index.shards, index.filters
-    passed = stage(_pass_filters(_count(references, shards), filters), "line-counts")
-    counts, filters = passed.where("filter is null"), passed.where("filter is not null").select("shard", "filter")
-    columns = ["shard", *KEY, "n_docs", "last_doc"]
+    every = references if index is None else index.references.union(references)
     if index is None:
-        return LineIndex(references, counts.select(columns), filters, shards)
-    known = counts.where("known").select(columns)
-    seen = index.counts.join(known.select(*KEY), KEY, "left_semi")
-    merged = (known.union(seen.select(columns)).groupBy("shard", *KEY)
-              .agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc")))
-    rest = index.counts.join(known.select(*KEY), KEY, "left_anti").select(columns)
-    all_counts = stage(counts.where("not known").select(columns).union(merged).union(rest), "line-counts")
-    untouched = index.filters.join(filters, "shard", "left_anti")
-    return LineIndex(index.references.union(references), all_counts, filters.union(untouched), shards)
+        needed = max(LEAST_SHARDS, -(-every.count() // LINES_PER_SHARD))
+        counts = stage(_count(references, needed).select(COUNTS), "line-counts")
+        filters = docs.sparkSession.createDataFrame([], "shard long, filter binary")
+        return LineIndex(every, counts, _add_to_filters(counts, filters), needed)
+
+    passed = stage(_pass_filters(_count(references, index.shards), index.filters), "passed-lines")
+    known = passed.where("known").select(COUNTS)
+    seen = index.counts.join(known.select(*KEY), KEY, "left_semi").select(COUNTS)
+    # A line that only seemed to be known has no stored count, so it is new too.
+    merged = known.union(seen).groupBy("shard", *KEY).agg(
+        F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"), (F.count(F.lit(1)) == 1).alias("new"))
+    rest = index.counts.join(known.select(*KEY), KEY, "left_anti").select(*COUNTS, F.lit(False).alias("new"))
+    counts = passed.where("not known").select(*COUNTS, F.lit(True).alias("new")).union(merged).union(rest)
+    counts = stage(counts, "line-counts")
+    return LineIndex(every, counts.select(COUNTS), _add_to_filters(counts.where("new"), index.filters), index.shards)
 
 
 def delete_documents(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
@@ -132,14 +138,13 @@ def delete_documents(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
     ids = doc_ids.select("doc_id").distinct()
     left = stage(index.references.join(ids, "doc_id", "left_anti").select(*KEY, "doc_id"), "line-references")
     changed = index.references.join(ids, "doc_id", "left_semi").select(*KEY).distinct()
-    columns = ["shard", *KEY, "n_docs", "last_doc"]
-    recounted = _count(left.join(changed, KEY, "left_semi"), index.shards).select(columns)
-    counts = stage(index.counts.join(changed, KEY, "left_anti").select(columns).union(recounted), "line-counts")
+    recounted = _count(left.join(changed, KEY, "left_semi"), index.shards).select(COUNTS)
+    counts = stage(index.counts.join(changed, KEY, "left_anti").select(COUNTS).union(recounted), "line-counts")
     gone = index.counts.join(changed, KEY, "left_semi").join(recounted, KEY, "left_anti").select("shard", *KEY)
 
     def forget(key: tuple, lines: pa.Table, stored: pa.Table) -> pa.Table:
         table = _filter(stored)
-        table.remove(np.unique(_hashes(lines)))
+        table.remove(_hashes(lines))
         return _filter_row(key, table)
 
     filters = stage(gone.groupBy("shard").cogroup(index.filters.groupBy("shard"))

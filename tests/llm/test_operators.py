@@ -148,6 +148,36 @@ def test_line_dedup_is_reversible(docs, empty):
     assert line_dedup.drop_repeated_lines(empty, line_dedup.insert_documents(None, empty)).count() == 0
 
 
+def long_line(k):
+    return f"One of many numbered lines that are long enough: {k}"
+
+
+def lines_with_one_fingerprint():
+    """Two lines that share their shard, fingerprint and bucket in an index of few lines."""
+    met = {}
+    for k in range(2_000_000):
+        high, low = np.frombuffer(line_dedup.line_key(long_line(k), 40), "<i8").tolist()
+        place = high % line_dedup.LEAST_SHARDS, (low >> 48) & 0xFFFF, low & 0xFFF
+        if place in met:
+            return long_line(met[place]), long_line(k)
+        met[place] = k
+
+
+def test_line_that_a_filter_takes_for_another(spark, docs):
+    one, two = lines_with_one_fingerprint()
+
+    def holding(line, ids):
+        return spark.createDataFrame([(i, line) for i in ids], "doc_id long, text string")
+
+    index = line_dedup.insert_documents(None, holding(one, range(4)))
+    index = line_dedup.insert_documents(index, holding(two, range(10, 14)))
+    index = line_dedup.delete_documents(index, holding(one, range(4)))
+    index = line_dedup.insert_documents(index, holding(two, range(20, 24)))
+    assert [(r.n_docs, r.last_doc) for r in index.counts.collect()] == [(8, 23)]
+    index = line_dedup.delete_documents(index, holding(two, range(10, 24)))
+    assert not index.counts.count() and not any(any(r["filter"]) for r in index.filters.collect())
+
+
 def test_cuckoo_filter():
     keys = np.random.default_rng(1).integers(0, 2**64, 50_000, dtype=np.uint64)
     table = CuckooFilter.sized(20_000)
