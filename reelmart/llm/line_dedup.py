@@ -19,6 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from reelmart.llm.cuckoo import SLOTS, CuckooFilter
 from reelmart.llm.staging import stage
@@ -109,14 +110,20 @@ def _add_to_filters(lines: DataFrame, filters: DataFrame) -> DataFrame:
                  .applyInArrow(add, "shard long, filter binary"), "line-filters")
 
 
+@F.arrow_udf(LongType())
+def _room(filters: pa.Array) -> pa.Array:
+    tables = (CuckooFilter(np.frombuffer(f.as_buffer(), np.uint16).reshape(-1, SLOTS)) for f in filters)
+    return pa.array([t.room() for t in tables], pa.int64())
+
+
 def insert_documents(index: LineIndex | None, docs: DataFrame, min_chars: int = 40) -> LineIndex:
     """Add documents (``doc_id``, ``text``) that the index doesn't hold yet; an
     index of None is empty. Rows repeated under one id are one document, and so
-    are all without an id."""
+    are all without an id. Filters and the number of shards grow with the index."""
     references = stage(line_references(docs, min_chars), "line-references")
     every = references if index is None else index.references.union(references)
+    needed = max(LEAST_SHARDS, -(-every.count() // LINES_PER_SHARD))
     if index is None:
-        needed = max(LEAST_SHARDS, -(-every.count() // LINES_PER_SHARD))
         counts = stage(_count(references, needed).select(COUNTS), "line-counts")
         filters = docs.sparkSession.createDataFrame([], "shard long, filter binary")
         return LineIndex(every, counts, _add_to_filters(counts, filters), needed)
@@ -129,8 +136,17 @@ def insert_documents(index: LineIndex | None, docs: DataFrame, min_chars: int =
         F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"), (F.count(F.lit(1)) == 1).alias("new"))
     rest = index.counts.join(known.select(*KEY), KEY, "left_anti").select(*COUNTS, F.lit(False).alias("new"))
     counts = passed.where("not known").select(*COUNTS, F.lit(True).alias("new")).union(merged).union(rest)
-    counts = stage(counts, "line-counts")
-    return LineIndex(every, counts.select(COUNTS), _add_to_filters(counts.where("new"), index.filters), index.shards)
+    shards = index.shards if needed <= index.shards else max(needed, 2 * index.shards)
+    counts = stage(counts.withColumn("shard", F.pmod("high", F.lit(shards))), "line-counts")
+    if shards > index.shards:
+        return LineIndex(every, counts.select(COUNTS), _add_to_filters(counts, index.filters.limit(0)), shards)
+    # A filter without room for its new lines is built again from all lines of its shard.
+    new = counts.where("new")
+    full = (new.groupBy("shard").agg(F.count(F.lit(1)).alias("n"))
+            .join(index.filters.select("shard", _room("filter").alias("room")), "shard").where("n > room").select("shard"))
+    lines = new.union(counts.where("not new").join(full, "shard", "left_semi").select(new.columns))
+    filters = _add_to_filters(lines, index.filters.join(full, "shard", "left_anti"))
+    return LineIndex(every, counts.select(COUNTS), filters, shards)
 
 
 def delete_documents(index: LineIndex, doc_ids: DataFrame) -> LineIndex:

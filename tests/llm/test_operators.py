@@ -178,6 +178,23 @@ def test_line_that_a_filter_takes_for_another(spark, docs):
     assert not index.counts.count() and not any(any(r["filter"]) for r in index.filters.collect())
 
 
+def test_line_index_grows(spark, docs, monkeypatch):
+    monkeypatch.setattr(line_dedup, "LEAST_SHARDS", 1)
+
+    def numbered(doc_id, numbers):
+        return spark.createDataFrame([(doc_id, "\n".join(map(long_line, numbers)))], "doc_id long, text string")
+
+    index = line_dedup.insert_documents(None, numbered(0, range(10)))
+    index = line_dedup.insert_documents(index, numbered(1, range(5, 10_000)))
+    assert index.shards == 1
+    monkeypatch.setattr(line_dedup, "LINES_PER_SHARD", 6_000)
+    index = line_dedup.insert_documents(index, numbered(2, range(9_000, 20_000)))
+    assert index.shards == index.filters.count() == 4
+    assert index.counts.count() == 20_000 and index.counts.where("n_docs = 2").count() == 1_005
+    index = line_dedup.delete_documents(index, spark.createDataFrame([(0,), (1,), (2,)], "doc_id long"))
+    assert not index.counts.count() and not any(any(r["filter"]) for r in index.filters.collect())
+
+
 def test_cuckoo_filter():
     keys = np.random.default_rng(1).integers(0, 2**64, 50_000, dtype=np.uint64)
     table = CuckooFilter.sized(20_000)
