@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from reelmart.llm import (embedding_dedup, line_dedup, mixing, ngram_join, packing, quality, suffix_dedup, token_files,
                           url_rules, warc)
@@ -132,6 +133,14 @@ def test_passage_that_many_texts_share(spark, docs, monkeypatch):
     check_repeats(shared)
 
 
+def test_pieces_are_cut_without_collecting_them(docs, monkeypatch):
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    pieces, texts = suffix_dedup.document_pieces(hashed).where("start > 0"), dict(texts_of(docs))
+    want = {(p.content, texts[p.doc_id].encode()[p.start:p.start + p.strings + 199]) for p in pieces.collect()}
+    monkeypatch.setattr(type(docs), "toArrow", None)
+    assert want and {(r.content, bytes(r.piece)) for r in suffix_dedup.piece_bytes(hashed, pieces).collect()} == want
+
+
 def cleaned(docs, index):
     return rows_of(line_dedup.drop_repeated_lines(docs, index).select("doc_id", "text", "n_lines", "n_dropped"))
 
