@@ -16,7 +16,8 @@ from reelmart.llm.tables import read_table
 
 # Payloads below this size cost no more than the record that would refer to them.
 LEAST_REVISITED = 100
-RECORDS_PER_FILE = 500
+# A task reads an archive as a whole, so files hold about this many bytes of payload.
+FILE_BYTES = 16 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 HEADERS = ("page_id long, url string, record_id string, record_type string, refers_to_id string, payload_bytes long, "
@@ -56,7 +57,13 @@ def mark_revisits(pages: DataFrame) -> DataFrame:
             .drop("original"))
 
 
-def write_archives(records: DataFrame, path: str, date: str) -> None:
+def records_per_file(pages: DataFrame) -> int:
+    """How many records of average size an archive file holds."""
+    mean = pages.agg(F.avg(F.octet_length("html"))).first()[0] or 0
+    return max(1, int(FILE_BYTES // (mean + 1024)))
+
+
+def write_archives(records: DataFrame, path: str, date: str, records_per_file: int) -> None:
     """Write the result of ``mark_revisits`` as gzipped WARC files in a new folder. A
     revisit record keeps the response's HTTP header and leaves out its payload.
     Line breaks in urls are percent-encoded."""
@@ -76,7 +83,7 @@ def write_archives(records: DataFrame, path: str, date: str) -> None:
         field("Content-Type", F.lit("application/http;msgtype=response")),
         field("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"), block)
     # Two line breaks close a record; the text writer puts them after each value.
-    (records.select(record).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE)
+    (records.select(record).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", records_per_file)
      .option("compression", "gzip").text(path))
 
 
@@ -114,6 +121,8 @@ def read_headers(spark: SparkSession, path: str) -> DataFrame:
                     page = fields.get("Page-ID")
                     rows.append((page and int(page), fields.get("WARC-Target-URI"), fields["WARC-Record-ID"],
                                  fields["WARC-Type"], fields.get("WARC-Refers-To"), size, digest))
+                if not rows:
+                    continue  # tasks without pages leave files without records
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, kind) for column, kind in zip(zip(*rows), (
                         pa.int64(), pa.string(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.string()))],
@@ -134,6 +143,7 @@ def resolve_revisits(headers: DataFrame) -> DataFrame:
 def archive_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ``pages`` table as deduplicated archives and read them back."""
     path = new_folder(spark, "warc")
-    write_archives(mark_revisits(read_table(spark, data_dir, "pages")), path, date="2026-01-01T00:00:00Z")
+    pages = read_table(spark, data_dir, "pages")
+    write_archives(mark_revisits(pages), path, "2026-01-01T00:00:00Z", records_per_file(pages))
     return resolve_revisits(read_headers(spark, path)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -129,6 +129,7 @@ def test_passage_that_many_texts_share(spark, docs, monkeypatch):
         return compare(pieces)
 
     monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 20_000)
+    monkeypatch.setattr(suffix_dedup, "CROWD_BYTES", 5_000)
     monkeypatch.setattr(suffix_dedup, "_repeats_in_shard", compare_few)
     check_repeats(shared)
 
@@ -297,7 +298,8 @@ def test_archives(spark, tmp_path):
     rows = [(3, "http://a/\n", page), (1, None, page), (2, "u", page), (4, "v", None), (5, "w", ""), (6, "x", "short"),
             (7, "y", "short"), (None, "z", page), (8, "q", "y" * 100)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    warc.write_archives(warc.mark_revisits(pages), str(tmp_path / "w"), "2026-01-01T00:00:00Z")
+    warc.write_archives(warc.mark_revisits(pages), str(tmp_path / "w"), "2026-01-01T00:00:00Z",
+                        warc.records_per_file(pages))
     found = warc.resolve_revisits(warc.read_headers(spark, str(tmp_path / "w")))
     want = []
     for i, _, html in rows:
@@ -307,6 +309,20 @@ def test_archives(spark, tmp_path):
         map(repr, want))
 
 
+@pytest.mark.parametrize("rows", [[], [(5, None, "<p>one page</p>")]])
+def test_archives_of_few_pages(spark, tmp_path, rows):
+    ship_package(spark)
+    # Without coalescing, most tasks write files that hold no record.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+        warc.write_archives(warc.mark_revisits(pages), str(tmp_path / "w"), "2026-01-01T00:00:00Z", warc.records_per_file(pages))
+        found = warc.resolve_revisits(warc.read_headers(spark, str(tmp_path / "w"))).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert [(r.page_id, r.record_type) for r in found] == [(5, "response") for _ in rows]
+
+
 def test_url_rules(spark):
     urls = ["http://www.example.org/es/1", "https://EXAMPLE.org/en/12?x#y", "http://example.org/en/2", "http://org/",
             "http://notexample.com/de/", "http://a.b.com/fr/x", "http://com", "no url", None, "x://y.com/de/1", "http://a.b.com/fr/x"]
