@@ -11,7 +11,7 @@ blocks, and a block sends each of its pairs once, however often they occur."""
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import accumulate, repeat
 
@@ -27,7 +27,7 @@ from reelmart.llm.tables import read_table
 from reelmart.llm.text import row_blocks, span_hashes, utf8
 from reelmart.llm.tokens import _piece_edges
 
-KNOWN_PIECES = 1 << 18
+KNOWN_PIECES = 1 << 19
 BLOCK_BYTES = 4 << 20
 SPACE_MARK = "▁"
 
@@ -35,32 +35,35 @@ ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups
 LINKED = f"{ALIGNED}, block long, links array<int>, times array<int>, pairs array<long>, documents array<int>"
 
 
-def align(ids_a: list[int], sizes_a: list[int], ids_b: list[int], sizes_b: list[int]) -> list[tuple[list[int], list[int]]]:
+def align(ids_a: list[int], sizes_a: Iterable[int], ids_b: list[int], sizes_b: Iterable[int]) -> list[tuple[list[int], list[int]]]:
     """Groups of the ids of two encodings of the same bytes, cut wherever tokens
     of both end."""
-    ends_a = {end: n for n, end in enumerate(accumulate(sizes_a), 1)}
-    ends_b = {end: n for n, end in enumerate(accumulate(sizes_b), 1)}
+    ends_a = dict(zip(accumulate(sizes_a), range(1, len(ids_a) + 1)))
+    ends_b = dict(zip(accumulate(sizes_b), range(1, len(ids_b) + 1)))
     groups, a, b = [], 0, 0
     for end in sorted(ends_a.keys() & ends_b.keys()):
-        groups.append((ids_a[a:ends_a[end]], ids_b[b:ends_b[end]]))
-        a, b = ends_a[end], ends_b[end]
+        next_a, next_b = ends_a[end], ends_b[end]
+        groups.append((ids_a[a:next_a], ids_b[b:next_b]))
+        a, b = next_a, next_b
     return groups
 
 
-def overlaps(group: tuple[list[int], list[int]], sizes_a: list[bytes], sizes_b: list[bytes]) -> Iterator[tuple[int, int]]:
+def overlaps(group: tuple[list[int], list[int]], sizes_a: list[int], sizes_b: list[int]) -> list[tuple[int, int]]:
     """The pairs of ids in a group whose bytes overlap."""
-    (ids_a, ids_b), a, b = group, 0, 0
-    end_a, end_b = len(sizes_a[ids_a[0]]), len(sizes_b[ids_b[0]])
+    ids_a, ids_b = group
+    if len(ids_a) == 1 or len(ids_b) == 1:
+        return [(x, y) for x in ids_a for y in ids_b]
+    links, a, b, end_a, end_b = [], 0, 0, sizes_a[ids_a[0]], sizes_b[ids_b[0]]
     while True:
-        yield ids_a[a], ids_b[b]
+        links.append((ids_a[a], ids_b[b]))
         if end_a == end_b:
-            return  # the only common end of a group is its last
+            return links  # the only common end of a group is its last
         if end_a < end_b:
             a += 1
-            end_a += len(sizes_a[ids_a[a]])
+            end_a += sizes_a[ids_a[a]]
         else:
             b += 1
-            end_b += len(sizes_b[ids_b[b]])
+            end_b += sizes_b[ids_b[b]]
 
 
 class PieceAligner:
@@ -82,6 +85,8 @@ class PieceAligner:
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace(SPACE_MARK, " ").encode()
                         for i, name in enumerate(names)]
+        self.sizes_a, self.sizes_b = list(map(len, self.bytes_a)), list(map(len, self.bytes_b))
+        self.names = list(map(str, range(max(len(self.bytes_a), len(self.bytes_b)))))
         self.lone_space = self.b.piece_to_id(SPACE_MARK)
         self.forget()
 
@@ -97,20 +102,26 @@ class PieceAligner:
         texts = [piece.decode() for piece in pieces]
         encoded_a = self.a.encode_batch_fast(texts, add_special_tokens=False)
         encoded_b = self.b.encode([text[1:] for text in texts], num_threads=1)  # it adds the space itself
-        counts, pairs, ends = [], [], []
+        counts, pairs, ends, names = [], [], [], self.names
+        bytes_a, bytes_b = self.bytes_a.__getitem__, self.bytes_b.__getitem__
+        size_a, size_b = self.sizes_a.__getitem__, self.sizes_b.__getitem__
         for piece, a, b in zip(pieces, encoded_a, encoded_b):
-            a, b = a.ids, b or [self.lone_space]
-            parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-            if b"".join(parts_a) != piece or b"".join(parts_b) != piece:
+            a, b, before = a.ids, b or [self.lone_space], len(pairs)
+            if b"".join(map(bytes_a, a)) != piece or b"".join(map(bytes_b, b)) != piece:
                 counts.append((0, 0, 0, 0, 0))
                 self.texts.append("")
             else:
-                groups = align(a, list(map(len, parts_a)), b, list(map(len, parts_b)))
-                before = len(pairs)
+                groups, text = align(a, map(size_a, a), b, map(size_b, b)), []
                 for group in groups:
-                    pairs += [x << 32 | y for x, y in overlaps(group, self.bytes_a, self.bytes_b)]
+                    x, y = group
+                    if len(x) == len(y) == 1:
+                        pairs.append(x[0] << 32 | y[0])
+                        text.append(f"{names[x[0]]}|{names[y[0]]}")
+                    else:
+                        pairs += [i << 32 | j for i, j in overlaps(group, self.sizes_a, self.sizes_b)]
+                        text.append(f"{','.join([names[i] for i in x])}|{','.join([names[i] for i in y])}")
                 counts.append((len(a), len(b), len(groups), len(pairs) - before, 1))
-                self.texts.append(";".join([f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups]))
+                self.texts.append(";".join(text))
             ends.append(len(pairs))
         first, base = len(self.texts) - len(pieces), int(self.ends[len(self.texts) - len(pieces)])
         while len(self.counts) < len(self.texts):
