@@ -42,12 +42,32 @@ def int_or_null(text) -> Column:
     return F.when(c.rlike("^[+-]?[0-9]+\\z"), c.try_cast("int"))
 
 
-def json_object_text(text) -> Column:
-    """The text if all of it is one JSON object, white space around it aside;
-    NULL for anything else, also for text after an object."""
+def json_object(text, kind: str) -> Column:
+    """The text as a value of the type ``kind`` if all of it is one JSON object,
+    white space around it aside; NULL for anything else, also for text after an
+    object. Of a name given twice a struct has the last value, a map has both.
+
+    The parser stops after the first whole value. So the text is put into a list,
+    followed by a member named after the text's hash: only if the list holds one
+    object and that member comes next was the text read to its end."""
     c = col_of(text)
-    whole = F.from_json(F.concat(F.lit('{"v":['), c, F.lit('],"end":1}')), "v array<string>, end int")
-    return F.when(c.rlike("^\\s*\\{") & (whole["end"] == 1) & (F.size(whole["v"]) == 1), c)
+    mark = F.xxhash64(c).cast("string")
+    whole = F.from_json(F.concat(F.lit('{"v":['), c, F.lit('],"'), mark, F.lit('":[]}')), f"map<string,array<{kind}>>",
+                        {"allowSingleQuotes": "false"})
+
+    def only(parsed: Column) -> Column:
+        one = (F.map_keys(parsed) == F.array(F.lit("v"), mark)) & (F.size(parsed["v"]) == 1)
+        return F.when(one, parsed["v"][0])
+
+    # The list of one value makes Spark parse the text once, however often it is read.
+    return F.when(c.rlike("^\\s*\\{"), F.element_at(F.transform(F.array(whole), only), 1))
+
+
+def last_values(members: Column) -> Column:
+    """A map read from JSON with the last value of each name that occurs twice."""
+    names, entries = F.map_keys(members), F.map_entries(members)
+    final = F.filter(entries, lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["key"]))
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), members).otherwise(F.map_from_entries(final))
 
 
 def decimal_plain_text(value) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.barrier import parse_once
+from reelmart.functions.text import json_object
 from reelmart.sources.tables import spread_for_parsing
 
 # Tokens of a Python literal: quoted strings (with an optional prefix), numbers,
@@ -144,7 +145,7 @@ def parse_dump_lines(dump: DataFrame, line_col: str = "line") -> DataFrame:
     dump.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     dump = spread_for_parsing(dump)
     with_js = dump.withColumn("_js", python_literal_to_json(F.col(line_col)))
-    rec = F.when(F.col("_js").startswith("{"), F.try_parse_json(F.col("_js")))
+    rec = json_object("_js", "variant")
     return parse_once(with_js, rec=rec).drop("_js")
 
 

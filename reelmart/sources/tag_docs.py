@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.text import EXP_FORM, json_number_text, json_object_text
+from reelmart.functions.text import EXP_FORM, json_number_text, json_object
 from reelmart.functions.barrier import parse_once
 from reelmart.sources.tables import spread_for_parsing
 
-DOC_SCHEMA = "userId string, movieId string, tag string, timestamp string"
+DOC_SCHEMA = "userId: string, movieId: string, tag: string, timestamp: string"
 
 
 def _member_text(doc: Column, parsed: Column, name: str) -> Column:
@@ -43,7 +43,7 @@ def parse_tag_docs(docs: DataFrame, doc_col: str = "doc", user_below: float | No
     docs = spread_for_parsing(docs)
     if user_below is not None:
         docs = docs.where(numeric_member(doc, "userId") < F.lit(user_below))
-    with_parsed = parse_once(docs, _p=F.from_json(json_object_text(doc), DOC_SCHEMA))
+    with_parsed = parse_once(docs, _p=json_object(doc, f"struct<{DOC_SCHEMA}>"))
     parsed = F.col("_p")
     others = [c for c in docs.columns if c != doc_col]
     return with_parsed.select(

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.text import decimal_plain_text, json_object_text
+from reelmart.functions.text import decimal_plain_text, json_object, last_values
 
 # Compact JSON of one typed scalar, as Spark re-serialises a member read as text.
 S_VALUE = '^\\{"S":"[^"\\\\]*+(?:\\\\.[^"\\\\]*+)*+"\\}$'
 N_VALUE = '^\\{"N":"[^"\\\\]*+(?:\\\\.[^"\\\\]*+)*+"\\}$'
-M_VALUE = '^\\{"M":\\{.*\\}\\}$'
+M_VALUE = '(?s)^\\{"M":\\{.*\\}\\}$'
 # Typed values in JSON text: a string, an S or N value, and a map whose values are marks.
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _SCALAR = rf'\{{\s*"[SN]"\s*:\s*{_STRING}\s*\}}'
@@ -34,7 +34,7 @@ def attributes(item) -> Column:
     """The item's attributes as a map of name to the typed value's JSON text;
     NULL when the item is not a JSON object."""
     c = F.col(item) if isinstance(item, str) else item
-    return F.from_json(json_object_text(c), "map<string,string>")
+    return last_values(json_object(c, "map<string,string>"))
 
 
 def s_text(value: Column) -> Column:

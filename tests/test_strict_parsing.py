@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.functions.text import int_or_null, json_object_text
+from reelmart.functions.text import int_or_null, json_object
 from reelmart.operators.graph import bipartite_components
+from reelmart.plans.lookups import parse_events
 from reelmart.sources.movie_lines import parse_csv
 from reelmart.sources.product_dump import parse_dump_lines
-from reelmart.sources.typed_items import all_number_texts, attributes, number_text_ok, typed_value_ok
+from reelmart.sources.typed_items import all_number_texts, attributes, m_map, number_text_ok, typed_value_ok
 
 
 def column(spark, values, expression):
@@ -28,8 +29,30 @@ def test_a_final_line_break_is_no_end(spark):
 
 
 def test_text_after_an_object_is_rejected(spark):
-    texts = ['{"a": 1}', '\n {"a": 1} ', '{"a": 1} trailing', '{"a": 1}{"b": 2}', '{"a": 1', "[1]", None]
-    assert column(spark, texts, json_object_text) == texts[:2] + [None] * 5
+    texts = ['{"a": 1}', '\n {"a": 1} ', '{"a": 1, "a": 2}', '{"a": 1} trailing', '{"a": 1}{"b": 2}', '{"a": 1}, {"b": 2}', '{"a": 1',
+             '{"a": 1}], "x": [1', '{"a": 1}], "v": [{"a": 2}', '{"a": 1}], "end": 1} more', "{'a': 1}", "[1]", "null", None]
+    for read in (lambda c: attributes(c)["a"], lambda c: json_object(c, "struct<a: string>")["a"]):
+        assert column(spark, texts, read) == ["1", "1", "2"] + [None] * 11
+
+
+def test_dump_lines_end_with_the_record(spark):
+    lines = ["{'asin': '1'}", " {'asin': '1'} ", "{'asin': '1'} junk", "{'asin': '1'}{'b': 1}", "{'asin': '1'}], 'v': [1"]
+    rows = spark.createDataFrame(list(enumerate(lines)), "line_no int, line string")
+    found = parse_dump_lines(rows).select("line_no", F.try_variant_get("rec", "$.asin", "string").alias("asin")).collect()
+    assert [r.asin for r in sorted(found)] == ["1", "1", None, None, None]
+
+
+def test_feature_texts_may_hold_any_line_separator(spark):
+    item = '{"id":{"S":"1"},"features":{"M":{"colour":{"S":"dark\u2028blue\u0085"}}}}'
+    assert column(spark, [item], lambda c: m_map(attributes(c)["features"])["colour"]) == ['{"S":"dark\u2028blue\u0085"}']
+
+
+def test_repeated_request_names_do_not_depend_on_other_queries(spark):
+    events = spark.createDataFrame([(1, "get_item", '{"asin":"1","asin":"2"}'), (2, "get_item", '{"asin":3}')],
+                                   "event_id int, function_name string, event string")
+    for allowed in ("false", "true"):
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", allowed)
+        assert [r.value for r in sorted(parse_events(events).collect())] == ["2", None]
 
 
 def nested(value, depth):
