@@ -4,11 +4,14 @@ back, and the catalog reports and index."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.aggregates import top_k_per_group, with_position
 from reelmart.operators.keyed import range_condition, upsert
+from reelmart.session import scratch_path
 from reelmart.sources import product_dump as pd_src
 from reelmart.sources import typed_items as ti
 from reelmart.sources.tables import CATALOG_ITEMS, PRODUCT_DUMP, read_table
@@ -19,6 +22,8 @@ NUMBER_ATTRIBUTES = ["price"]
 SHOP_TABLE = "shop-electronics"
 BATCH_SIZE = 25
 FIRST_BATCH_SCAN_CAP = 20_000
+# Folders of a written category-price index: its items, and the first and last entry of each file.
+INDEX_FILES, INDEX_RANGES = "items", "ranges"
 
 
 # -------------------------------------------------------------- dump conversion
@@ -157,13 +162,46 @@ def build_category_price_index(catalog: DataFrame) -> DataFrame:
 
 
 def write_category_price_index(index: DataFrame, path: str) -> None:
-    """Write the index organised by category, then price: range-partitioned and
-    sorted on (category, price, asin), so each file covers a narrow key range
-    and Parquet min/max statistics skip the rest of a range query. The price
-    in the range key splits even the largest category over many files."""
-    (index.repartitionByRange("category", "price", "asin")
-     .sortWithinPartitions("category", "price", "asin")
-     .write.mode("errorifexists").parquet(path))
+    """Write the index in the order of category, price and asin, and a table of
+    what each file holds. The price in the order splits even the largest category
+    over many files, and a range query opens only those it needs."""
+    order = ["category", "price", "asin"]
+    files = os.path.join(path, INDEX_FILES)
+    index.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("errorifexists").parquet(files)
+    entry = F.struct("category", "price")
+    (index.sparkSession.read.parquet(files).groupBy(F.col("_metadata.file_path").alias("file"))
+     .agg(F.min(entry).alias("first"), F.max(entry).alias("last"))
+     .write.mode("errorifexists").parquet(os.path.join(path, INDEX_RANGES)))
+
+
+def read_category_price_index(spark: SparkSession, path: str, category: str | None = None, at_most=None) -> DataFrame:
+    """The written index, or just the items of ``category`` priced up to ``at_most``
+    from the files that may hold some."""
+    files = os.path.join(path, INDEX_FILES)
+    stored = spark.read.parquet(files)
+    if category is None:
+        return stored
+    first, last = F.col("first"), F.col("last")
+    begins = (first["category"] < category) | ((first["category"] == category) & (first["price"] <= F.lit(at_most)))
+    ranges = spark.read.parquet(os.path.join(path, INDEX_RANGES)).where(begins & (last["category"] >= category))
+    names = [row.file for row in ranges.select("file").collect()]
+    chosen = spark.read.schema(stored.schema).parquet(*names) if names else stored.limit(0)
+    return range_condition(chosen, "category", category, "price", "<=", at_most)
+
+
+def cheaper_alternatives(index: DataFrame) -> DataFrame:
+    """For every item of the category-price index above zero the next cheaper one of
+    its category, the first by asin where several cost the same.
+
+    Prices, not items, are put in order, and each meets the one before it by its
+    place there, so a large category spreads over many tasks."""
+    on_sale = index.where(F.col("price") > 0)
+    levels = on_sale.groupBy("category", "price").agg(F.min(F.struct("asin", "title")).alias("_item"))
+    placed = with_position(levels, [F.col("category"), F.col("price")], "_at", "long")
+    below = placed.select("category", (F.col("_at") + 1).alias("_at"), F.col("_item.asin").alias("alt_asin"),
+                          F.col("price").alias("alt_price"), F.col("_item.title").alias("alt_title"))
+    offers = placed.select("category", "price", "_at").join(below, ["category", "_at"], "left").drop("_at")
+    return on_sale.join(offers, ["category", "price"]).select("asin", "category", "price", "alt_asin", "alt_price", "alt_title")
 
 
 def category_item_counts_sorted(catalog: DataFrame) -> DataFrame:
@@ -194,6 +232,14 @@ def category_price_at_most(catalog: DataFrame, category: str = PRICE_QUERY_CATEG
 
 # ---------------------------------------------------------------- job wrappers
 
+def cheaper_alternatives_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next cheaper item of the same category for every item on sale, answered from the written
+    index. Reads the tables of ``data_dir``."""
+    path = scratch_path(spark, "category-price-index")
+    write_category_price_index(build_category_price_index(read_table(spark, data_dir, CATALOG_ITEMS)), path)
+    return cheaper_alternatives(read_category_price_index(spark, path))
+
+
 def catalog_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean catalog: one row per asin among complete records, from its complete line with the
     largest line_no, which ``line_no`` reports. Reads the tables of ``data_dir``."""
@@ -364,3 +410,12 @@ SELECT category, count(*) AS items, count(price) AS priced, min(price) AS min_pr
        avg(price) AS mean_price, max(price) AS max_price
 FROM catalog_items WHERE category IS NOT NULL GROUP BY category
 """
+
+CHEAPER_ALTERNATIVES_SQL = """
+WITH on_sale AS (SELECT * FROM catalog_items WHERE category IS NOT NULL AND price > 0),
+levels AS (SELECT category, price, min(asin) AS asin, arg_min(struct_pack(title := title), asin).title AS title
+           FROM on_sale GROUP BY category, price),
+offers AS (SELECT category, price, lag(asin) OVER w AS alt_asin, lag(price) OVER w AS alt_price, lag(title) OVER w AS alt_title
+           FROM levels WINDOW w AS (PARTITION BY category ORDER BY price))
+SELECT asin, category, price, alt_asin, alt_price, alt_title FROM on_sale JOIN offers USING (category, price)
+"""

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelmart.plans.movies import declare_table, load_overwrite
 from reelmart.sources.documents import write_documents
 from reelmart.sources.movie_lines import latest_movies
 from reelmart.sources.tables import MOVIE_LINES, USER_RATINGS, USER_TAGS, read_table
@@ -125,9 +126,16 @@ def movie_documents(lines: DataFrame, ratings: DataFrame, tags: DataFrame) -> Da
                     F.coalesce("n_taggers", F.lit(0)).alias("n_taggers")))
 
 
-def run_movie_documents(spark: SparkSession, data_dir: str, target: str, fmt: str = "json") -> None:
-    """Write the movie documents to a new collection, the movieId as ``_id``."""
-    write_documents(movie_documents_job(spark, data_dir), "movieId", target, fmt)
+def run_movie_documents(spark: SparkSession, data_dir: str, target: str, fmt: str = "json",
+                        tables: tuple[str, str, str] = ("movie_lines", "ratings", "tags")) -> None:
+    """Declare the three movie ``tables`` if absent, reload each by overwrite from
+    ``data_dir``, and write one document per movie to a new collection, the
+    movieId as ``_id``."""
+    for source, table in zip((MOVIE_LINES, USER_RATINGS, USER_TAGS), tables):
+        rows = read_table(spark, data_dir, source)
+        declare_table(spark, table, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema))
+        load_overwrite(rows, table)
+    write_documents(movie_documents(*map(spark.table, tables)), "movieId", target, fmt)
 
 
 def movie_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,15 @@ its edge list and reverse index, tag counts and tag-genre counts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.aggregates import with_position
+from reelmart.session import materialize
 from reelmart.sources import tag_docs as td
 from reelmart.sources.documents import write_documents
 from reelmart.sources.movie_lines import latest_movies
-from reelmart.sources.tables import MOVIE_LINES, TAG_DOCS, read_table
+from reelmart.sources.tables import MOVIE_LINES, TAG_DOCS, USER_TAGS, read_table
 
 EARLY_USER_LIMIT = 100
 
@@ -32,7 +33,7 @@ def movie_ids_by_tag_early_users(docs: DataFrame) -> DataFrame:
 
 def read_tag_collection(spark: SparkSession, input_path: str, fmt: str = "parquet") -> DataFrame:
     """A tag-document collection as (doc_id, doc): a table with those columns
-    in any Spark format, or with ``fmt="jsonl"`` JSON Lines files whose lines
+    in any Spark format, a table with typed columns, which stays as it is, or with ``fmt="jsonl"`` JSON Lines files whose lines
     are the documents (the line's position in its file stands in for the id).
     Either way every document is parsed by the same rules."""
     if fmt == "jsonl":
@@ -40,7 +41,8 @@ def read_tag_collection(spark: SparkSession, input_path: str, fmt: str = "parque
         return lines.where(F.trim("value") != "").select(
             F.concat_ws(":", F.col("_metadata.file_path"), F.monotonically_increasing_id().cast("string"))
             .alias("doc_id"), F.col("value").alias("doc"))
-    return spark.read.format(fmt).load(input_path).select("doc_id", "doc")
+    stored = spark.read.format(fmt).load(input_path)
+    return stored.select("doc_id", "doc") if "doc" in stored.columns else stored
 
 
 def run_movie_ids_by_tag(spark: SparkSession, input_path: str, output_path: str, fmt: str = "parquet",
@@ -89,6 +91,60 @@ def genre_tag_counts(lines: DataFrame, docs: DataFrame) -> DataFrame:
             .groupBy("genre", "tag").agg(F.count(F.lit(1)).alias("movies")))
 
 
+def staff_tag_agreement(tags: DataFrame, staff_below: int = EARLY_USER_LIMIT) -> DataFrame:
+    """The tag index of the staff (users with an id below ``staff_below``), with the
+    number of movies and how many of them another user gave the same tag."""
+    given = tags.where(F.col("tag").isNotNull())
+    staff = td.tag_movie_rows(tags, user_below=staff_below).distinct()
+    others = (given.where(F.col("userId") >= staff_below).select("tag", F.col("movieId").cast("string").alias("movie_id"))
+              .distinct().withColumn("_agrees", F.lit(True)))
+    return staff.join(others, ["tag", "movie_id"], "left").groupBy("tag").agg(
+        F.array_join(F.sort_array(F.collect_list("movie_id")), ", ").alias("movie_ids"),
+        F.count(F.lit(1)).alias("n_movies"), F.count("_agrees").alias("agreed"))
+
+
+def run_staff_tag_agreement(spark: SparkSession, input_path: str, output_path: str, fmt: str = "parquet",
+                            out_fmt: str = "json") -> None:
+    """Read a typed tag collection and write one document per staff tag."""
+    write_documents(staff_tag_agreement(read_tag_collection(spark, input_path, fmt)), "tag", output_path, out_fmt)
+
+
+def plain_spelling(tag: Column) -> Column:
+    """What all spellings of a tag have in common: no white space around it, one
+    space for each inner run of it, lower case. Unicode says what these are."""
+    words = F.regexp_replace(F.regexp_replace(tag, r"(?U)^\s+|\s+\z", ""), r"(?U)\s+", " ")
+    return F.lower(words)
+
+
+def merge_tag_spellings(docs: DataFrame) -> DataFrame:
+    """One row per tag whatever its case and spacing: ``tag`` (the spelling most
+    documents use, the first of equals), all ``spellings``, the number of ``docs``
+    and the ``movie_ids``.
+
+    Documents and movies are made distinct per spelling first, so a tag that many
+    documents use spreads over its documents."""
+    rows = (td.parse_tag_docs(docs.select("doc_id", "doc")).where("tag is not null and movie_id is not null")
+            .select("doc_id", "tag", "movie_id").distinct().withColumn("_plain", plain_spelling(F.col("tag"))))
+    rows = materialize(rows)
+    uses = rows.select("_plain", "tag", "doc_id").distinct().groupBy("_plain", "tag").agg(F.count(F.lit(1)).alias("_uses"))
+    spelled = uses.groupBy("_plain").agg(F.min(F.struct(-F.col("_uses"), "tag")).alias("_best"),
+                                         F.sort_array(F.collect_list("tag")).alias("spellings"))
+    used = rows.select("_plain", "doc_id").distinct().groupBy("_plain").agg(F.count(F.lit(1)).alias("docs"))
+    movies = rows.groupBy("_plain").agg(F.sort_array(F.collect_set("movie_id")).alias("movie_ids"))
+    return spelled.join(used, "_plain").join(movies, "_plain").select("_best.tag", "spellings", "docs", "movie_ids")
+
+
+def staff_tag_agreement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staff's tags and how many of their movies other users tagged the same. Reads the tables
+    of ``data_dir``."""
+    return staff_tag_agreement(read_table(spark, data_dir, USER_TAGS))
+
+
+def merge_tag_spellings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags merged over case and spacing. Reads the tables of ``data_dir``."""
+    return merge_tag_spellings(read_table(spark, data_dir, TAG_DOCS))
+
+
 def movie_ids_by_tag_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """tag -> its distinct movie ids, sorted as text and joined by ', '. Reads the tables of ``data_dir``."""
     return movie_ids_by_tag(read_table(spark, data_dir, TAG_DOCS))
@@ -190,3 +246,12 @@ GROUP BY ALL
 
 
 GENRE_TAG_COUNTS_SQL = _genre_tag_counts_sql()
+
+STAFF_TAG_AGREEMENT_SQL = """
+WITH pairs AS (
+  SELECT tag, movieId, bool_or(userId < 100) AS staff, bool_or(userId >= 100) AS others
+  FROM user_tags WHERE tag IS NOT NULL GROUP BY ALL)
+SELECT tag, string_agg(CAST(movieId AS VARCHAR), ', ' ORDER BY CAST(movieId AS VARCHAR)) AS movie_ids,
+       count(*) AS n_movies, count(*) FILTER (WHERE others) AS agreed
+FROM pairs WHERE staff GROUP BY tag
+"""

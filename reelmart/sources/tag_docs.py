@@ -55,7 +55,13 @@ def parse_tag_docs(docs: DataFrame, doc_col: str = "doc", user_below: float | No
 
 
 def tag_movie_rows(docs: DataFrame, doc_col: str = "doc", user_below: float | None = None) -> DataFrame:
-    """(tag, movie_id) of every document that has both, repeats kept."""
-    return (parse_tag_docs(docs.select(doc_col), doc_col, user_below)
-            .where(F.col("tag").isNotNull() & F.col("movie_id").isNotNull())
-            .select("tag", "movie_id"))
+    """(tag, movie_id) of every document that has both, repeats kept.
+
+    A typed collection has the columns ``userId``, ``movieId`` and ``tag`` in place
+    of a document's text; the condition on the user then reaches its scan."""
+    if doc_col not in docs.columns:
+        docs = docs if user_below is None else docs.where(F.col("userId") < user_below)
+        rows = docs.select("tag", F.col("movieId").cast("string").alias("movie_id"))
+    else:
+        rows = parse_tag_docs(docs.select(doc_col), doc_col, user_below).select("tag", "movie_id")
+    return rows.where(F.col("tag").isNotNull() & F.col("movie_id").isNotNull())

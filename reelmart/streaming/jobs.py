@@ -68,29 +68,17 @@ def start_daily_rating_counts(ratings: DataFrame, sink: KeyedBatchSink, checkpoi
             .option("checkpointLocation", checkpoint))
 
 
-def start_hourly_lookup_counts(events: DataFrame, out: str, checkpoint: str, delay: str = "10 minutes"):
-    """Requests per function in one-hour arrival windows. Events arrive in
-    arrival order; the watermark trails the newest arrival by ``delay`` (a
-    margin for clock skew between receivers) and each window is appended once
-    it can no longer change."""
-    counts = (events.withWatermark("received_at", delay)
-              .groupBy(F.window("received_at", WINDOW).alias("w"), "function_name")
+def start_hourly_lookup_counts(events: DataFrame, sink: KeyedBatchSink, checkpoint: str):
+    """Requests per function in one-hour arrival windows. Each batch reports the
+    windows that it changed; a late event thus replaces its window's count,
+    however late it is. State grows by one row per function and hour."""
+    counts = (events.groupBy(F.window("received_at", WINDOW).alias("w"), "function_name")
               .agg(F.count(F.lit(1)).alias("events"))
               .select("function_name", F.col("w.start").alias("window_start"), "events"))
-    return (counts.writeStream.outputMode("append").format("parquet").option("path", out)
+    return (counts.writeStream.outputMode("update").foreachBatch(sink.write_batch)
             .option("checkpointLocation", checkpoint))
 
 
-def open_hourly_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Windows still open in the query's state (not yet emitted), read with
-    the state data source; together with the emitted windows they give the
-    counts of everything that has arrived."""
-    st = spark.read.format("statestore").load(checkpoint)
-    return st.select(F.col("key.function_name").alias("function_name"),
-                     F.col("key.window.start").alias("window_start"),
-                     F.col("value.count").alias("events"))
-
-
 # ------------------------------------------------------------------ answers
 
 def start_lookup_summaries(events: DataFrame, catalog: DataFrame, out: str, checkpoint: str):
@@ -196,12 +184,12 @@ def stream_daily_rating_counts_job(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def stream_hourly_lookup_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests per function and arrival hour: windows the stream emitted plus those still open.
+    """Requests per function and arrival hour kept by a stream; late events update their hour.
     Reads the tables of ``data_dir``."""
     out, ck = _paths(spark, "hourly-lookups")
-    run_available(start_hourly_lookup_counts(_stream(spark, data_dir, LOOKUP_EVENTS), out, ck))
-    emitted = spark.read.parquet(out)
-    return emitted.unionByName(open_hourly_windows(spark, ck))
+    sink = KeyedBatchSink(out, ["function_name", "window_start"])
+    run_available(start_hourly_lookup_counts(_stream(spark, data_dir, LOOKUP_EVENTS), sink, ck))
+    return sink.current(spark).select("function_name", "window_start", "events")
 
 
 def stream_lookup_summaries_job(spark: SparkSession, data_dir: str) -> DataFrame:

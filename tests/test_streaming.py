@@ -111,8 +111,9 @@ def test_catalog_streams(spark, sf_dir, split_table, tmp_path):
 def test_hourly_counts_and_summaries(spark, sf_dir, split_table, tmp_path):
     ev = split_table("lookup_events", "event_id")
     out, ck = str(tmp_path / "hourly"), str(tmp_path / "ck")
-    _run_twice(jobs.start_hourly_lookup_counts, lambda n: table_stream(spark, ev, n), (out, ck))
-    got = spark.read.parquet(out).unionByName(jobs.open_hourly_windows(spark, ck))
+    sink = KeyedBatchSink(out, ["function_name", "window_start"])
+    _run_twice(jobs.start_hourly_lookup_counts, lambda n: table_stream(spark, ev, n), (sink, ck))
+    got = sink.current(spark).select("function_name", "window_start", "events")
     events = spark.read.parquet(os.path.join(sf_dir, "lookup_events.parquet"))
     want = (events.groupBy("function_name", F.window("received_at", "1 hour").start.alias("window_start"))
             .agg(F.count(F.lit(1)).alias("events")))
@@ -140,12 +141,28 @@ def test_snapshot_cut_short_is_written_again(spark, tmp_path):
         assert sink.stored(spark).count() == 4
 
 
-def test_rows_behind_the_watermark_raise(spark, tmp_path):
+def test_late_events_change_their_hour(spark, tmp_path):
+    folder = tmp_path / "events"
+    for i, day in enumerate(["2024-01-03", "2024-01-01", "2024-01-03"]):
+        rows = spark.sql(f"SELECT 'f' AS function_name, timestamp'{day} 12:00:00' AS received_at")
+        rows.coalesce(1).write.parquet(str(tmp_path / f"slice{i}"))
+    _files(spark, str(tmp_path / "slice*"), str(folder))
+    sink = KeyedBatchSink(str(tmp_path / "out"), ["function_name", "window_start"])
+    run_available(jobs.start_hourly_lookup_counts(table_stream(spark, str(folder), 1), sink, str(tmp_path / "ck")))
+    found = {(r.window_start.day, r.events) for r in sink.current(spark).collect()}
+    assert found == {(1, 1), (3, 2)}
+    assert sink.stored(spark).count() == 3  # the first window of 3 January was reported twice
+
+
+def test_rows_dropped_behind_a_watermark_raise(spark, tmp_path):
     folder = tmp_path / "events"
     for i, day in enumerate(["2024-01-03", "2024-01-02", "2024-01-01"]):
         rows = spark.sql(f"SELECT 'f' AS function_name, timestamp'{day} 12:00:00' AS received_at")
         rows.coalesce(1).write.parquet(str(tmp_path / f"slice{i}"))
     _files(spark, str(tmp_path / "slice*"), str(folder))
-    stream = jobs.start_hourly_lookup_counts(table_stream(spark, str(folder), 1), str(tmp_path / "out"), str(tmp_path / "ck"))
+    counts = (table_stream(spark, str(folder), 1).withWatermark("received_at", "10 minutes")
+              .groupBy(F.window("received_at", "1 hour")).count())
+    stream = (counts.writeStream.outputMode("append").format("parquet").option("path", str(tmp_path / "out"))
+              .option("checkpointLocation", str(tmp_path / "ck")))
     with pytest.raises(RuntimeError, match="later than the watermark"):
         run_available(stream)

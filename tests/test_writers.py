@@ -101,7 +101,7 @@ def test_upsert_writer_and_index(spark, sf_dir, tmp_path):
     assert table.withColumn("extra", as_json).exceptAll(want.withColumn("extra", as_json)).count() == 0
     q = spark.read.parquet(str(out / "quarantine"))
     assert q.count() == keyed_tables.put_request_rejects_job(spark, sf_dir).count() and "item" in q.columns
-    index = spark.read.parquet(str(out / "index"))
+    index = catalog.read_category_price_index(spark, str(out / "index"))
     assert index.count() == table.where("category is not null and price is not null").count()
     # Files are organised by (category, price): min/max ranges of files do not overlap.
     ranges = (index.groupBy(F.input_file_name().alias("f"))
@@ -219,7 +219,13 @@ def test_line_numbers_of_split_files(spark, tmp_path):
 
 
 def test_movie_documents_are_keyed_by_movie(spark, sf_dir, tmp_path):
-    out = str(tmp_path / "movies")
-    ratings.run_movie_documents(spark, sf_dir, out)
+    out, tables = str(tmp_path / "movies"), ("doc_movies", "doc_ratings", "doc_tags")
+    for n in range(2):  # a second run reloads the same contents
+        ratings.run_movie_documents(spark, sf_dir, f"{out}-{n}", tables=tables)
+        for table, source in zip(tables, ("movie_lines", "user_ratings", "user_tags")):
+            assert spark.table(table).count() == spark.read.parquet(os.path.join(sf_dir, f"{source}.parquet")).count()
+    for table in tables:
+        spark.sql(f"DROP TABLE {table}")
+    out += "-1"
     written = {r._id: r.title for r in spark.read.json(out).collect()}
     assert written == {r.movieId: r.title for r in ratings.movie_documents_job(spark, sf_dir).collect()}
