@@ -15,6 +15,7 @@ PRODUCT_DUMP = "product_dump"
 CATALOG_ITEMS = "catalog_items"
 PUT_REQUESTS = "put_requests"
 LOOKUP_EVENTS = "lookup_events"
+SPEC_PUTS = "spec_puts"
 
 
 def table_path(data_dir: str, name: str) -> str:

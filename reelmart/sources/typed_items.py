@@ -72,14 +72,18 @@ def all_number_texts(attrs: Column) -> Column:
     return F.flatten(F.transform(F.map_values(attrs), lambda v: F.regexp_extract_all(v, F.lit(_NUMBER_VALUE), F.lit(1))))
 
 
-def import_columns(attrs: Column, declared: dict[str, str]) -> list[Column]:
+def import_columns(attrs: Column, declared: dict) -> list[Column]:
     """Plain columns from an attribute map: ``S`` attributes as text, ``N`` as
-    DECIMAL(38,10), ``M`` as a map of name to S or N text. An absent attribute
-    or one with another tag is NULL."""
+    DECIMAL(38,10), ``M`` as a map of name to S or N text. For a map with known
+    members these may be declared in turn, to any depth; it then becomes a struct.
+    An absent attribute or one with another tag is NULL."""
     cols = []
     for name, tag in declared.items():
         v = attrs[name]
-        if tag == "S":
+        if isinstance(tag, dict):
+            members = m_map(v)
+            cols.append(F.when(members.isNotNull(), F.struct(*import_columns(last_values(members), tag))).alias(name))
+        elif tag == "S":
             cols.append(s_text(v).alias(name))
         elif tag == "N":
             cols.append(n_text(v).try_cast(DECIMAL).alias(name))
