@@ -42,6 +42,12 @@ def int_or_null(text) -> Column:
     return F.when(c.rlike("^[+-]?[0-9]+\\z"), c.try_cast("int"))
 
 
+def read_once(value: Column, use) -> Column:
+    """``use(value)``, with a costly ``value`` computed once however often it is
+    read there: a function over a list of one binds it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def json_object(text, kind: str) -> Column:
     """The text as a value of the type ``kind`` if all of it is one JSON object,
     white space around it aside; NULL for anything else, also for text after an
@@ -59,8 +65,7 @@ def json_object(text, kind: str) -> Column:
         one = (F.map_keys(parsed) == F.array(F.lit("v"), mark)) & (F.size(parsed["v"]) == 1)
         return F.when(one, parsed["v"][0])
 
-    # The list of one value makes Spark parse the text once, however often it is read.
-    return F.when(c.rlike("^\\s*\\{"), F.element_at(F.transform(F.array(whole), only), 1))
+    return F.when(c.rlike("^\\s*\\{"), read_once(whole, only))
 
 
 def last_values(members: Column) -> Column:

@@ -144,7 +144,7 @@ def parse_dump_lines(dump: DataFrame, line_col: str = "line") -> DataFrame:
     once the session allows it, which this sets."""
     dump.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     dump = spread_for_parsing(dump)
-    with_js = dump.withColumn("_js", python_literal_to_json(F.col(line_col)))
+    with_js = parse_once(dump, _js=python_literal_to_json(F.col(line_col)))
     rec = json_object("_js", "variant")
     return parse_once(with_js, rec=rec).drop("_js")
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.text import decimal_plain_text, json_object, last_values
+from reelmart.functions.text import decimal_plain_text, json_object, last_values, read_once
+from reelmart.operators.aggregates import with_position
 
 # Compact JSON of one typed scalar, as Spark re-serialises a member read as text.
 S_VALUE = '^\\{"S":"[^"\\\\]*+(?:\\\\.[^"\\\\]*+)*+"\\}$'
@@ -34,7 +35,7 @@ def attributes(item) -> Column:
     """The item's attributes as a map of name to the typed value's JSON text;
     NULL when the item is not a JSON object."""
     c = F.col(item) if isinstance(item, str) else item
-    return last_values(json_object(c, "map<string,string>"))
+    return read_once(json_object(c, "map<string,string>"), last_values)
 
 
 def s_text(value: Column) -> Column:
@@ -117,23 +118,15 @@ def item_struct(string_cols: list[str], number_cols: list[str], cols: list[str])
     return F.struct(*members)
 
 
-def put_batches(items: DataFrame, item_col: str, table_name: str, key: str, size: int = 25,
-                shards: int | None = None) -> DataFrame:
-    """Wrap items as put requests, at most ``size`` per batch.
-
-    Items are spread over hash shards of their key and numbered inside each
-    shard, so batches are formed in parallel and the same input always gives
-    the same batches. ``item_col`` holds an item struct. Columns: batch_id,
-    n_items, batch (JSON text ``{table: [{"PutRequest": {"Item": ...}}]}``)."""
-    spark = items.sparkSession
-    configured = spark.conf.get("spark.sql.shuffle.partitions")
-    n_shards = shards or (int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism)
-    from pyspark.sql import Window
-    shard = F.pmod(F.xxhash64(F.col(key)), F.lit(n_shards))
-    w = Window.partitionBy("_shard").orderBy(F.col(key))
-    numbered = (items.withColumn("_shard", shard)
-                .withColumn("_n", F.row_number().over(w) - 1))
-    batch_id = F.col("_shard") * F.lit(1 << 32) + F.floor(F.col("_n") / F.lit(size))
+def put_batches(items: DataFrame, item_col: str, table_name: str, key: str, size: int = 25) -> DataFrame:
+    """Wrap items as put requests, ``size`` per batch but for the last.
+
+    Items are numbered in the order of their key over all range partitions, so
+    any number of tasks forms batches and the same input always gives the same
+    ones. ``item_col`` holds an item struct. Columns: batch_id, n_items, batch
+    (JSON text ``{table: [{"PutRequest": {"Item": ...}}]}``)."""
+    numbered = with_position(items.select(key, item_col), [F.col(key)], "_n", "long")
+    batch_id = F.floor((F.col("_n") - 1) / F.lit(size))
     grouped = (numbered.groupBy(batch_id.alias("batch_id"))
                .agg(F.sort_array(F.collect_list(F.struct(F.col(key).alias("_k"), F.col(item_col).alias("_i"))))
                     .alias("_items")))

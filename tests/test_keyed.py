@@ -186,11 +186,11 @@ def test_export_import_round_trip(spark, sf_dir, tmp_path):
 
 
 @pytest.mark.parametrize("n,batches", [(0, 0), (1, 1), (25, 1), (26, 2)])
-def test_batch_sizes_in_one_shard(spark, n, batches):
+def test_batch_sizes(spark, n, batches):
     from reelmart.sources import typed_items as ti
     df = spark.createDataFrame([(f"{i:04d}",) for i in range(n)], "asin string")
     items = df.select("asin", F.struct(F.struct(F.col("asin").alias("S")).alias("asin")).alias("_item"))
-    out = ti.put_batches(items, "_item", "t", "asin", 25, shards=1).collect()
+    out = ti.put_batches(items, "_item", "t", "asin", 25).collect()
     assert len(out) == batches and sum(b.n_items for b in out) == n
 
 

@@ -77,9 +77,10 @@ def test_tag_index_ignores_repeats_and_partitioning(spark, ps, parts):
 
 @SETTINGS
 @given(st.integers(0, 80), st.integers(1, 6))
-def test_batches_lose_nothing(spark, n, shards):
-    df = spark.createDataFrame([(f"{i:05d}",) for i in range(n)], "asin string")
+def test_batches_lose_nothing(spark, n, parts):
+    df = spark.createDataFrame([(f"{i:05d}",) for i in range(n)], "asin string").repartition(parts)
     items = df.select("asin", F.struct(F.struct(F.col("asin").alias("S")).alias("asin")).alias("_item"))
-    out = ti.put_batches(items, "_item", "t", "asin", 25, shards=shards).collect()
+    out = ti.put_batches(items, "_item", "t", "asin", 25).collect()
     seen = [q["PutRequest"]["Item"]["asin"]["S"] for b in out for q in json.loads(b.batch)["t"]]
-    assert sorted(seen) == [f"{i:05d}" for i in range(n)] and all(b.n_items <= 25 for b in out)
+    assert sorted(seen) == [f"{i:05d}" for i in range(n)] and sorted(b.n_items for b in out) == sorted(
+        [25] * (n // 25) + [n % 25] * (n % 25 > 0))
