@@ -23,7 +23,7 @@ from pyspark.sql.types import LongType
 
 from reelmart.llm.cuckoo import SLOTS, CuckooFilter
 from reelmart.llm.staging import stage
-from reelmart.llm.tables import read_table
+from reelmart.llm.tables import keeps_columns, read_table
 
 BLANK = " \t\n\r\x0b\x0c"
 KEY = ["high", "low"]
@@ -149,6 +149,14 @@ def insert_documents(index: LineIndex | None, docs: DataFrame, min_chars: int =
     return LineIndex(every, counts.select(COUNTS), filters, shards)
 
 
+def index_documents(docs: DataFrame) -> LineIndex:
+    """An index of all ``docs``, inserted in two batches by the sign of a hash of
+    their ids, so that each batch fits half the memory and disk: the filters of
+    the first say which lines of the second need the stored counts."""
+    draw = F.xxhash64("doc_id")
+    return insert_documents(insert_documents(None, docs.where(draw < 0)), docs.where(draw >= 0))
+
+
 def delete_documents(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
     """Take the documents with these ids (column ``doc_id``) out of the index."""
     ids = doc_ids.select("doc_id").distinct()
@@ -168,13 +176,14 @@ def delete_documents(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
     return LineIndex(left, counts, filters, index.shards)
 
 
+@keeps_columns("doc_id", "text")
 def drop_repeated_lines(docs: DataFrame, index: LineIndex, min_docs: int = 5, min_chars: int = 40) -> DataFrame:
     """Drop lines that at least ``min_docs`` documents of the index hold from
     all of them but the one with the largest id.
 
     Replaces ``text`` by the other lines, joined by line feeds, and adds
-    ``n_lines`` (before) and ``n_dropped``. A null text is one empty line and
-    stays null."""
+    ``n_lines`` (before) and ``n_dropped``; other columns stay (see
+    ``keeps_columns``). A null text is one empty line and stays null."""
     repeated = index.counts.where(F.col("n_docs") >= min_docs).select(*KEY, "last_doc")
     drops = (index.references.join(repeated, KEY).where(~F.col("doc_id").eqNullSafe(F.col("last_doc")))
              .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct(*KEY)).alias("_drops")))
@@ -203,6 +212,6 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex, min_docs: int = 5, mi
 def dedup_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop repeated lines from the whole ``documents`` table."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    cleaned = drop_repeated_lines(docs, insert_documents(None, docs))
+    cleaned = drop_repeated_lines(docs, index_documents(docs))
     return cleaned.select("doc_id", "n_lines", "n_dropped",
                           F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))

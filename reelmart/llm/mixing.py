@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.llm.staging import stage
-from reelmart.llm.tables import read_table
+from reelmart.llm.tables import keeps_columns, read_table
 from reelmart.llm.text import count_words
 from reelmart.operators.aggregates import with_position
 
@@ -93,11 +93,12 @@ def source_targets(sources: DataFrame, weights: Sequence[int], max_repeats: int)
     return ranked.select("source", "source_size", F.least(level, most.cast("double")).alias("target"))
 
 
+@keeps_columns("doc_id", "source", "size")
 def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_repeats: int = 3, seed: int = 0) -> DataFrame:
     """Say how often each document enters a mix of sources with target weights.
 
     ``docs`` needs ``doc_id``, ``source`` and ``size`` (words) and keeps its
-    columns. Added are ``source_size``, the source's ``target`` and ``copies``,
+    columns (see ``keeps_columns``). Added are ``source_size``, the source's ``target`` and ``copies``,
     from 0 to ``max_repeats``. A source with a target of 2.3 times its size
     takes all documents twice and fits a choice of them to the remaining 0.3.
     The same ``seed`` chooses the same documents. Empty documents count as

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.llm.tables import read_table
+from reelmart.llm.tables import keeps_columns, read_table
 from reelmart.llm.text import SPACE, mix, row_blocks, span_hashes, utf8, window_hashes, word_spans
 
 MIN_WORDS = 10
@@ -166,6 +166,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING
     return fit_model(sample["text"].combine_chunks().cast(pa.large_string()), sample["quality"].to_numpy().astype(float))
 
 
+@keeps_columns("text")
 def judge_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     """Add ``quality`` to documents, a struct of ``MEASURES``, ``base_failed``
     and ``kept``.
@@ -173,7 +174,8 @@ def judge_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     A text fails with fewer than 10 words, or if over 20 percent of them lie in
     runs of five words that it holds twice or more. Of the others the classifier
     keeps those whose probability of being good is at least one half; without a
-    model all are kept. A null text has no words."""
+    model all are kept. A null text has no words. Other columns stay (see
+    ``keeps_columns``)."""
     model = docs.sparkSession.sparkContext.broadcast(model)
     kind = ", ".join(f"{m} long" for m in MEASURES) + ", base_failed boolean, kept boolean"
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import shutil
 import tempfile
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,3 +36,36 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     workers too."""
     ship_package(spark)
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+
+
+def keeps_columns(*needed: str) -> Callable:
+    """Decorator of an operator that reads the ``needed`` columns of a table and
+    adds others: whatever further columns are called, they come through.
+
+    The operator sees them under names that meet none of its own. The result has
+    the columns of the input in their order, then the added ones; an input column
+    with the name of an added one gets ``_input`` behind its name."""
+    def wrap(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @functools.wraps(operator)
+        def run(rows: DataFrame, *args, **options) -> DataFrame:
+            inner = [c.lower() if c.lower() in needed else f"_input{i}" for i, c in enumerate(rows.columns)]
+            result = operator(rows.toDF(*inner), *args, **options)
+            added = [c for c in result.columns if c not in inner]
+            taken = {c.lower() for c in added}
+
+            def outer(name: str) -> str:
+                if name.lower() in taken:
+                    while name.lower() in taken | {c.lower() for c in rows.columns}:
+                        name += "_input"
+                return name
+
+            return result.select(*inner, *added).toDF(*map(outer, rows.columns), *added)
+
+        return run
+
+    return wrap
+
+
+def without_added(result: DataFrame, rows: DataFrame) -> DataFrame:
+    """What an operator that ``keeps_columns`` made of ``rows``, with their columns only."""
+    return result.select(result.columns[:len(rows.columns)]).toDF(*rows.columns)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.llm.staging import stage
+from reelmart.llm.tables import keeps_columns
 
 # Verdict, host and path of the production rules.
 RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
@@ -38,7 +39,7 @@ def nested_rules(rules: Sequence[tuple[str, str, str]]) -> list[tuple[str, list[
     """Each rule's key with the stack of rules that are open where its interval
     starts: those whose keys are prefixes of it, itself on top."""
     keyed = sorted({(".".join(reversed(host.split("."))) + "\n" + path, host + path, verdict)
-                    for verdict, host, path in rules}, key=lambda r: r[0].encode())
+                    for verdict, host, path in rules}, key=lambda r: (r[0].encode(), r[2]))
     found, stack = [], []
     for rule in keyed:
         while stack and not rule[0].startswith(stack[-1][0]):
@@ -48,16 +49,18 @@ def nested_rules(rules: Sequence[tuple[str, str, str]]) -> list[tuple[str, list[
     return found
 
 
+@keeps_columns("url")
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], default: str = "allow") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to rows with a ``url``.
 
     A rule (verdict, host, path prefix) fits its host and all subdomains; the
-    longest one that fits decides, else ``default``. Each distinct host and path
-    is looked up once for every domain its host belongs to. These lookups and
+    longest one that fits decides, of equally long ones that with the longer
+    host, else ``default``. Each distinct host and path is looked up once for
+    every domain its host belongs to. These lookups and
     the rules are range-partitioned and sorted by key; in a sweep along the keys
     the rules open at a lookup are those on the stack of the last rule before
     it whose keys are prefixes of the lookup's. Rows keep their number; a null
-    url has an empty host and path."""
+    url has an empty host and path. Other columns stay (see ``keeps_columns``)."""
     spark = pages.sparkSession
     pages = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     sites = pages.select("host", "path").distinct()
@@ -82,7 +85,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], default:
     fits = F.filter(F.coalesce("_last", "_entering"), lambda r: F.startswith(F.col("key"), r["key"]))
     swept = (laid.withColumn("_last", sweep).where("is_lookup").join(F.broadcast(entering), "part")
              .withColumn("_rule", F.try_element_at(fits, F.lit(-1))))
-    length = F.struct(F.length("_rule.rule"), F.length("_rule.key"))
+    length = F.struct(F.length("_rule.rule"), F.length(F.substring_index("_rule.key", "\n", 1)))
     best = (swept.where("_rule is not null").groupBy("host", "path")
             .agg(F.max_by("_rule", length).alias("_best")))
     return (pages.join(best, ["host", "path"], "left")
