@@ -19,19 +19,19 @@ from reelmart.llm.ngram_join import keep_one_of_each
 from reelmart.llm.packing import pack_documents
 from reelmart.llm.quality import judge_quality, train_quality_model
 from reelmart.llm.staging import new_folder
-from reelmart.llm.tables import read_table, ship_package
+from reelmart.llm.tables import read_table, ship_package, without_added
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the repetition limits and the classifier."""
     model = train_quality_model(docs, read_table(spark, sf_dir, "labels"))
-    return judge_quality(docs, model).where("quality.kept").drop("quality")
+    return without_added(judge_quality(docs, model).where("quality.kept"), docs)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop long lines that five documents or more hold from all but one."""
     ship_package(spark)
-    cleaned = drop_repeated_lines(docs, insert_documents(None, docs)).drop("n_lines", "n_dropped")
+    cleaned = without_added(drop_repeated_lines(docs, insert_documents(None, docs)), docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
