@@ -17,9 +17,10 @@ from reelmart.llm.text import SPACE, mix, row_blocks, span_hashes, utf8, window_
 MIN_WORDS = 10
 MAX_REPEATED = 20  # hundredths of the words
 REPEAT_WINDOW = 5
-# The classifier's hashed features of each kind, and its sample of labelled rows.
+# The classifier's hashed features of each kind, and its sample of labelled rows:
+# how many at most, and the largest text among them.
 FEATURES = 1 << 17
-TRAINING_ROWS = 4000
+TRAINING_ROWS, TRAINING_TEXT_BYTES = 4000, 50_000
 MIN_PROBABILITY = 0.5
 
 SYMBOLS = np.zeros(256, bool)
@@ -154,12 +155,15 @@ def fit_model(texts: pa.Array, labels: np.ndarray) -> QualityModel | None:
     return model
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel | None:
+def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS,
+                        text_bytes: int = TRAINING_TEXT_BYTES) -> QualityModel | None:
     """Fit the classifier on at most ``rows`` labelled documents (``quality`` 1
-    or 0), chosen by a hash of their ids. Unlabelled rows are left out."""
+    or 0), chosen by a hash of their ids. Unlabelled rows are left out, and so are
+    texts over ``text_bytes``, so that the sample always fits the application that
+    fits the model. Texts of any length are judged."""
     chosen = (labels.where("quality is not null and doc_id is not null").groupBy("doc_id")
               .agg(F.max("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    sample = (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
+    sample = (docs.select("doc_id", "text").where(F.octet_length("text") <= text_bytes).join(F.broadcast(chosen), "doc_id")
               .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id")).select("text", "quality").toArrow())
     if not len(sample):
         return None
