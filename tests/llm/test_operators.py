@@ -94,6 +94,17 @@ def test_suffix_arrays():
                 assert min(63, shared[b]) == min(63, len(same))
 
 
+def test_suffixes_in_order_up_to_a_depth():
+    """Long copies need no full order: equal strings of the depth lie side by side."""
+    draw = np.random.default_rng(1)
+    part = draw.integers(1, 4, 2_000)
+    text = np.append(np.tile(part, 4), 0)
+    found, plain = suffix_array(text, 200), text.tolist()
+    assert sorted(found.tolist()) == list(range(len(text)))
+    heads = [plain[i:i + 200] for i in found.tolist()]
+    assert heads == sorted(heads)
+
+
 def check_repeats(docs):
     rows = [(i, t.encode()) for i, t in texts_of(docs)]
     held = Counter(t[k:k + 200] for _, t in rows for k in range(len(t) - 199))
