@@ -16,14 +16,13 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     """Current rating per (userId, movieId): among rows with a rating and a
     timestamp, the one with the largest timestamp, then the largest rating.
 
-    Two hash aggregates with primitive buffers: the largest rating per
-    (user, movie, timestamp), then the rating at the largest timestamp, which
-    is now unique per pair. Keys are user-movie pairs, so the hot movie
-    spreads over many keys, and both steps combine map-side."""
+    One aggregate takes the largest (timestamp, rating) of each pair. It sorts,
+    so a task holds its rows once, and can spill them, instead of keeping hash
+    tables of pairs that hardly ever repeat. Rows of a pair are combined before
+    they are sent on, and the hot movie spreads over many pairs."""
     valid = ratings.where(F.col("rating").isNotNull() & F.col("timestamp").isNotNull())
-    per_time = valid.groupBy("userId", "movieId", "timestamp").agg(F.max("rating").alias("rating"))
-    return (per_time.groupBy("userId", "movieId")
-            .agg(F.max_by("rating", "timestamp").alias("rating"), F.max("timestamp").alias("timestamp")))
+    return (valid.groupBy("userId", "movieId").agg(F.max(F.struct("timestamp", "rating")).alias("_last"))
+            .select("userId", "movieId", F.col("_last.rating").alias("rating"), F.col("_last.timestamp").alias("timestamp")))
 
 
 def movie_rating_summary(ratings: DataFrame, lines: DataFrame) -> DataFrame:

@@ -22,6 +22,30 @@ def test_training_rows(spark, request, folder):
     assert as_multiset(found.collect()) == as_multiset(want.fetchall())
 
 
+def shuffled_rows(spark, df):
+    """Rows that the shuffles of a query's final plan wrote."""
+    rows = df.collect()
+    plans, total = [df._jdf.queryExecution().executedPlan()], 0
+    while plans:
+        plan = plans.pop()
+        name = plan.nodeName()
+        if name == "AdaptiveSparkPlan":
+            plans.append(plan.executedPlan())
+        elif name.endswith("QueryStage"):
+            plans.append(plan.plan())
+        elif name != "ReusedExchange":
+            if name == "Exchange":
+                total += plan.metrics().apply("shuffleRecordsWritten").value()
+            plans += [plan.children().apply(k) for k in range(plan.children().size())]
+    return total, len(rows)
+
+
+def test_current_ratings_move_once(spark):
+    ratings = spark.range(4_000).selectExpr("int(id % 97) userId", "int(id % 89) movieId", "double(id % 5) rating", "id * 7000 timestamp")
+    moved, n = shuffled_rows(spark, latest_ratings(ratings))
+    assert n == 4_000 and moved == n
+
+
 def test_later_rows_change_no_earlier_ones(spark, odd_dir):
     ratings = spark.read.parquet(os.path.join(odd_dir, "user_ratings.parquet"))
     middle = ratings.agg(F.percentile_approx("timestamp", 0.5)).first()[0]
