@@ -1,9 +1,9 @@
 """Ratings prepared for models: what was known before each rating, and movie
 scores that allow for harsh and generous raters.
 
-One movie may hold a third of all ratings, so nothing here gathers the ratings of
-a movie or user: they are summed up by second and day first, and joins that meet
-a hot key are split at run time."""
+One movie may hold a third of all ratings, so nothing here gathers all ratings of
+a hot movie or user: running sums cut them into stretches of time, and joins that
+meet a hot key are split at run time."""
 
 from __future__ import annotations
 
@@ -14,7 +14,8 @@ from reelmart.plans.ratings import latest_ratings
 from reelmart.session import materialize
 from reelmart.sources.tables import USER_RATINGS, read_table
 
-DAY = 86_400
+# Ratings of a movie or user that one task may sum up in order.
+STRETCH_ROWS = 1 << 20
 # Weight of the squared offsets of users and movies against the squared errors.
 SHRINKAGE = 10.0
 # Largest error of a score, as a share of the typical size of a rating.
@@ -26,25 +27,38 @@ def _is_finite(value: str) -> Column:
     return F.col(value).isNotNull() & ~F.isnan(value) & (F.abs(value) < float("inf"))
 
 
-def known_before(ratings: DataFrame, key: str, count: str, mean: str) -> DataFrame:
-    """For each value of ``key`` and second in which it has ratings: the ``count``
-    and ``mean`` of its ratings in earlier seconds.
+def _stretches(ratings: DataFrame, key: str, size: int) -> DataFrame:
+    """Values of ``key`` with more than ``size`` ratings: where their first stretch
+    of time begins (``_from``) and how long each is (``_width``), in seconds."""
+    n, first, last = F.count(F.lit(1)), F.min("timestamp").cast("double"), F.max("timestamp").cast("double")
+    return (ratings.groupBy(key).agg(n.alias("_n"), first.alias("_from"), last.alias("_to")).where(F.col("_n") > size)
+            .select(key, "_from", F.greatest((F.col("_to") - F.col("_from")) / F.ceil(F.col("_n") / size), F.lit(1.0)).alias("_width")))
 
-    Ratings are summed by second, then by day. A running sum covers the seconds of
-    one day, at most 86,400 rows, and another the days before it."""
-    day = F.floor(F.col("timestamp") / DAY).alias("_day")
-    seconds = ratings.groupBy(key, day, "timestamp").agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_sum"))
-    days = seconds.groupBy(key, "_day").agg(F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum"))
 
-    def before(rows: DataFrame, group: list[str], order: str, name: str) -> DataFrame:
-        earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        sums = [F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(name + c) for c in ("_n", "_sum")]
-        return rows.select(*group, order, *sums)
+def _in_stretches(rows: DataFrame, key: str, hot: DataFrame, how: str) -> DataFrame:
+    """Add ``_part``, the number of each row's stretch; 0 for all rows of other keys."""
+    part = F.floor((F.col("timestamp").cast("double") - F.col("_from")) / F.col("_width"))
+    return rows.join(F.broadcast(hot), key, how).withColumn("_part", F.coalesce(part, F.lit(0))).drop("_from", "_width")
 
-    sums = before(seconds, [key, "_day"], "timestamp", "today").join(before(days, [key], "_day", "past"), [key, "_day"])
-    n = F.col("today_n") + F.col("past_n")
-    return sums.select(key, "timestamp", n.alias(count),
-                       F.when(n > 0, (F.col("today_sum") + F.col("past_sum")) / n).alias(mean))
+
+def with_known_before(rows: DataFrame, ratings: DataFrame, key: str, count: str, mean: str) -> DataFrame:
+    """Add the ``count`` and ``mean`` of the distinct ``ratings`` that the row's
+    ``key`` had in earlier seconds. ``rows`` are those ratings, possibly repeated,
+    with or without further columns; they come out distinct.
+
+    Rows move once, to the task of their key. Only keys with very many ratings are
+    spread by time; what their earlier stretches hold is summed up on its own."""
+    hot = _stretches(ratings, key, STRETCH_ROWS)
+    placed = _in_stretches(rows, key, hot, "left").repartition(key, "_part").distinct()
+    earlier = Window.partitionBy(key, "_part").orderBy("timestamp").rangeBetween(Window.unboundedPreceding, -1)
+    placed = placed.withColumns({"_n": F.count(F.lit(1)).over(earlier), "_sum": F.sum("rating").over(earlier)})
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    past = (_in_stretches(ratings.distinct(), key, hot, "inner").groupBy(key, "_part")
+            .agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_sum"))
+            .select(key, "_part", F.sum("_n").over(before).alias("_past_n"), F.sum("_sum").over(before).alias("_past_sum")))
+    n, total = (F.coalesce(c, F.lit(0)) + F.coalesce("_past" + c, F.lit(0)) for c in ("_n", "_sum"))
+    return (placed.join(F.broadcast(past), [key, "_part"], "left")
+            .select(*rows.columns, n.alias(count), F.when(n > 0, total / n).alias(mean)))
 
 
 def rating_training_features(ratings: DataFrame) -> DataFrame:
@@ -53,10 +67,10 @@ def rating_training_features(ratings: DataFrame) -> DataFrame:
 
     Rows without a finite rating or a timestamp are left out."""
     rows = (ratings.select("userId", "movieId", "rating", "timestamp")
-            .where(_is_finite("rating") & F.col("timestamp").isNotNull()).distinct())
-    return (rows.join(known_before(rows, "userId", "user_n", "user_mean"), ["userId", "timestamp"])
-            .join(known_before(rows, "movieId", "movie_n", "movie_mean"), ["movieId", "timestamp"])
-            .select(*rows.columns, "user_n", "user_mean", "movie_n", "movie_mean"))
+            .where(_is_finite("rating") & F.col("timestamp").isNotNull()))
+    known = with_known_before(rows, rows, "userId", "user_n", "user_mean")
+    known = with_known_before(known, rows, "movieId", "movie_n", "movie_mean")
+    return known.where(F.col("userId").isNotNull() & F.col("movieId").isNotNull())
 
 
 def _through_users(pairs: DataFrame, value: Column) -> DataFrame:

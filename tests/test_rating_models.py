@@ -22,6 +22,14 @@ def test_training_rows(spark, request, folder):
     assert as_multiset(found.collect()) == as_multiset(want.fetchall())
 
 
+def test_training_rows_of_keys_with_very_many_ratings(spark, sf_dir, monkeypatch):
+    """Stretches of time that are summed up apart change nothing."""
+    want = duck_for(sf_dir).sql(rating_models.RATING_TRAINING_FEATURES_SQL)
+    monkeypatch.setattr(rating_models, "STRETCH_ROWS", 15)
+    found = rating_models.rating_training_features_job(spark, sf_dir)
+    assert as_multiset(found.collect()) == as_multiset(want.fetchall())
+
+
 def shuffled_rows(spark, df):
     """Rows that the shuffles of a query's final plan wrote."""
     rows = df.collect()
@@ -40,6 +48,13 @@ def shuffled_rows(spark, df):
     return total, len(rows)
 
 
+def test_training_rows_move_once_for_users_and_once_for_movies(spark):
+    # Invented ratings, each in a second of its own.
+    ratings = spark.range(4_000).selectExpr("int(id % 97) userId", "int(id % 89) movieId", "double(id % 5) rating", "id * 7000 timestamp")
+    moved, n = shuffled_rows(spark, rating_models.rating_training_features(ratings))
+    assert n == 4_000 and moved < 3 * n
+
+
 def test_current_ratings_move_once(spark):
     ratings = spark.range(4_000).selectExpr("int(id % 97) userId", "int(id % 89) movieId", "double(id % 5) rating", "id * 7000 timestamp")
     moved, n = shuffled_rows(spark, latest_ratings(ratings))
