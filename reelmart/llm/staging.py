@@ -2,23 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from reelmart.session import scratch_path
+from reelmart.session import new_folder
 
 
 _folders: dict[int, str] = {}
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder name in the shared checkpoint folder. Whatever is written
-    there is removed when the application ends."""
-    path = scratch_path(spark, purpose)
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
-    return path
-
-
 def stage(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once, store it as Parquet in the shared folder and return
     the stored rows. Later reads prune columns, need no recomputation and

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.plans.ratings import latest_ratings
-from reelmart.session import materialize
+from reelmart.session import materialize, new_folder
 from reelmart.sources.tables import USER_RATINGS, read_table
 
 # Ratings of a movie or user that one task may sum up in order.
@@ -73,10 +73,11 @@ def rating_training_features(ratings: DataFrame) -> DataFrame:
     return known.where(F.col("userId").isNotNull() & F.col("movieId").isNotNull())
 
 
-def _through_users(pairs: DataFrame, value: Column) -> DataFrame:
+def _through_users(pairs: DataFrame, valued: DataFrame, value: Column) -> DataFrame:
     """Per movie the sum, over its raters, of the shrunk mean of ``value`` over all
-    that each of them rated."""
-    users = pairs.groupBy("userId").agg((F.sum(value) / (F.count(F.lit(1)) + SHRINKAGE)).alias("_share"))
+    that each of them rated. ``valued`` are the ``pairs`` with what ``value`` reads;
+    the way back to the movies needs the pairs only."""
+    users = valued.groupBy("userId").agg((F.sum(value) / (F.count(F.lit(1)) + SHRINKAGE)).alias("_share"))
     return pairs.join(users, "userId").groupBy("movieId").agg(F.sum("_share").alias("_shares"))
 
 
@@ -90,18 +91,22 @@ def fair_movie_scores(ratings: DataFrame) -> DataFrame:
     system over the movies, solved by conjugate gradients. Each step sends the
     current direction through the ratings once and stores one row per movie. It
     stops when no score can be off by more than ``SCORE_ERROR``."""
-    pairs = materialize(latest_ratings(ratings).where(_is_finite("rating")).select("userId", "movieId", "rating"))
+    pairs = latest_ratings(ratings).where(_is_finite("rating")).select("userId", "movieId", "rating")
+    # Every step reads two columns of them; a user's ratings lie together, so tasks sum them up before they send them.
+    path = new_folder(ratings.sparkSession, "current-ratings")
+    pairs.repartition("userId").sortWithinPartitions("userId").write.parquet(path)
+    pairs = ratings.sparkSession.read.schema(pairs.schema).parquet(path)
     mean, size = pairs.agg(F.avg("rating"), F.sqrt(F.avg(F.col("rating") * F.col("rating")))).first()
     weight = F.col("n_ratings") + SHRINKAGE
     error = F.col("rating") - F.lit(mean)
     state = (pairs.groupBy("movieId").agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating"),
                                           F.sum(error).alias("_errors"))
-             .join(_through_users(pairs, error), "movieId")
+             .join(_through_users(pairs, pairs, error), "movieId")
              .select("movieId", "n_ratings", "mean_rating", F.lit(0.0).alias("offset"),
                      (F.col("_errors") - F.col("_shares")).alias("rest")))
     state = materialize(state.withColumn("step", F.col("rest") / weight))
     for _ in range(MAX_STEPS):
-        sent = _through_users(pairs.join(state.select("movieId", "step"), "movieId"), F.col("step"))
+        sent = _through_users(pairs, pairs.join(state.select("movieId", "step"), "movieId"), F.col("step"))
         state = materialize(state.join(sent, "movieId")
                             .withColumn("effect", weight * F.col("step") - F.col("_shares")).drop("_shares"))
         rest, effect = F.col("rest"), F.col("effect")

@@ -99,3 +99,11 @@ def test_scores_are_those_of_the_exact_solution(spark, odd_dir):
 def test_no_ratings_no_scores(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert not rating_models.fair_movie_scores(empty).collect() and not rating_models.rating_training_features(empty).collect()
+
+
+def test_scores_read_the_ratings_of_a_user_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(rating_models, "new_folder", lambda spark, purpose: str(tmp_path / purpose))
+    ratings = spark.range(0, 3_000, 1, 6).selectExpr("int(id % 97) userId", "int(id % 89) movieId", "double(id % 5) rating", "id timestamp")
+    assert rating_models.fair_movie_scores(ratings).count() == 89
+    stored = spark.read.parquet(str(tmp_path / "current-ratings")).withColumn("file", F.input_file_name())
+    assert stored.count() == 3_000 and stored.select("userId", "file").distinct().count() == 97
