@@ -145,6 +145,15 @@ def test_passage_that_many_texts_share(spark, docs, monkeypatch):
     check_repeats(shared)
 
 
+def test_strings_are_counted_in_one_pass(docs, monkeypatch):
+    """Counting finds what suffix arrays find, and stores no table of strings on the way."""
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    pieces = suffix_dedup.piece_bytes(hashed, suffix_dedup.document_pieces(hashed)).dropDuplicates(["anchor", "content"])
+    want = suffix_dedup._repeats_in_shard(pieces.toArrow()).to_pylist()
+    monkeypatch.setattr(suffix_dedup, "stage", None)
+    assert want and rows_of(suffix_dedup._repeats_by_count(pieces)) == sorted(repr(tuple(r.values())) for r in want)
+
+
 def test_pieces_are_cut_without_collecting_them(docs, monkeypatch):
     hashed = docs.withColumn("text_hash", F.xxhash64("text"))
     pieces, texts = suffix_dedup.document_pieces(hashed).where("start > 0"), dict(texts_of(docs))
