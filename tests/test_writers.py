@@ -5,6 +5,8 @@ import glob
 import gzip
 import json
 import os
+import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -149,6 +151,31 @@ def test_more_writers(spark, sf_dir, tmp_path):
         spark.read.parquet(os.path.join(sf_dir, "lookup_events.parquet")).count()
 
 
+def test_written_answers_keep_a_page_once_per_file(spark, tmp_path):
+    from reelmart.plans import lookups
+    # A made-up product name of random digits, so that compression cannot hide copies of its page.
+    title = random.Random(7).randbytes(600_000).hex()
+    catalog_path, events_path, out = (str(tmp_path / name) for name in ("catalog", "events", "answers"))
+    spark.createDataFrame([("a1", "Radios", Decimal("5"), title, "u"), ("a2", "Lamps", Decimal("2"), "lamp", None)],
+                          "asin string, category string, price decimal(38,10), title string, imUrl string"
+                          ).write.parquet(catalog_path)
+    asked = [("query_by_category", '{"category": "Radios"}')] * 8 + [
+        ("query_by_category", '{"category": "Lamps"}'), ("query_by_asin", '{"asin": "a2"}'), ("get_item", '{"asin": "a2"}'),
+        ("get_item", '{"asin": "none"}'), ("query_by_category", "{}"), ("other", '{"asin": "a2"}')]
+    spark.createDataFrame([(i, *asked[i % len(asked)]) for i in range(84)],
+                          "event_id long, function_name string, event string").write.parquet(events_path)
+    lookups.run_serve_lookup_events(spark, events_path, catalog_path, out)
+    written = spark.read.parquet(out)
+    want = lookups.serve_lookup_events(spark.read.parquet(events_path), spark.read.parquet(catalog_path))
+    digest = ["event_id", "function_name", F.sha2("answer", 256)]
+    assert sorted(written.select(digest).collect()) == sorted(want.select(digest).collect())
+    ranges = sorted(tuple(r) for r in written.groupBy(F.input_file_name())
+                    .agg(F.min("event_id").alias("first"), F.max("event_id").alias("last")).select("first", "last").collect())
+    assert all(last < first for (_, last), (first, _) in zip(ranges, ranges[1:]))
+    size = sum(os.path.getsize(f) for f in glob.glob(os.path.join(out, "*.parquet")))
+    assert size < 1.1 * len(title) * len(ranges)
+
+
 def test_command_line(spark, sf_dir, tmp_path):
     from reelmart import cli
     src = _movie_text(spark, sf_dir, tmp_path)
